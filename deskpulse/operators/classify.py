@@ -34,6 +34,12 @@ def with_description_extract(extract: DataFrame) -> DataFrame:
     return extract.withColumn("desc_extract", extract_description(F.col("description")))
 
 
+def recency_keys() -> list[Column]:
+    """Sort keys (ascending = preferred) for RECENCY_ORDER: each date descending, nulls last."""
+    return [F.coalesce(-epoch_micros(F.col(c)), F.lit(_LONG_MAX)).alias(f"_k{i}")
+            for i, c in enumerate(RECENCY_ORDER)]
+
+
 def classification_rows(extract: DataFrame) -> DataFrame:
     """One row per (service request, ticket, extracted text), nulls equal to nulls:
     the line with the most recent dates (descending, nulls last, in RECENCY_ORDER),
@@ -43,11 +49,9 @@ def classification_rows(extract: DataFrame) -> DataFrame:
     reduced map-side before the shuffle.
     """
     df = with_description_extract(extract).withColumn("reported_at", parse_reported(F.col("reported_date")))
-    keys = [F.coalesce(-epoch_micros(F.col(c)), F.lit(_LONG_MAX)).alias(f"_k{i}")
-            for i, c in enumerate(RECENCY_ORDER)]
     return (
         df.groupBy("service_request_id", "incident_id", "desc_extract")
-        .agg(F.min(F.struct(*keys, F.col("row_num"))).alias("_first"))
+        .agg(F.min(F.struct(*recency_keys(), F.col("row_num"))).alias("_first"))
         .select("_first.row_num", "service_request_id", "incident_id", "desc_extract")
     )
 

@@ -5,10 +5,17 @@ task (what ``row_number()`` over an unpartitioned window does). ``global_rank``
 range-partitions and sorts the rows, numbers them inside each partition with
 ``monotonically_increasing_id`` (consecutive within a partition), and adds the
 row count of all earlier partitions, a table with one row per partition.
+
+The numbered rows are persisted before they are counted, so the per-partition
+counts and the rows they are added to come from one physical partitioning
+(adaptive execution may coalesce two independent reads of a shuffle
+differently). A lost cached block is recomputed from the same range shuffle and
+sort, which yields the same numbering.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +29,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _PARTITION_SHIFT))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

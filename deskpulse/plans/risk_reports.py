@@ -9,7 +9,6 @@ from deskpulse import config as C
 from deskpulse.functions import sla as S
 from deskpulse.operators.ranking import global_rank, top_k
 from deskpulse.plans.pipeline import pipeline
-from deskpulse.plans.sla_reports import sla_tickets_with_features
 
 KEY = ("data_year", "incident_id")
 
@@ -18,17 +17,6 @@ def _by_risk() -> list[Column]:
     return [F.desc("breach_risk"), F.asc_nulls_last("incident_id"), F.asc("data_year")]
 
 
-def severity_model_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sla_tickets_with_features(spark, data_dir).select(
-        *KEY, "severity_model", "severity_num", "sla_target_hours", "sla_breached")
-
-
-def ticket_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sla_tickets_with_features(spark, data_dir).select(
-        *KEY, "resolution_hours", "hour_reported", "day_of_week", "is_monday", "is_friday", "is_weekend",
-        "is_after_hours", "month_num", "quarter", "is_qtr_end")
-
-
 def ticket_dimension_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline(spark, data_dir).merged.select(
         *KEY, "application", "functional_area", "resolver_team", "category", "report_month")

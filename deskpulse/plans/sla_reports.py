@@ -6,6 +6,8 @@ that folder; ``plans.pipeline`` shares the stages between them.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,6 +171,17 @@ def sla_tickets_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.time_features(FE.model_fields(pipeline(spark, data_dir).tickets))
 
 
+def severity_model_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sla_tickets_with_features(spark, data_dir).select(
+        *KEY, "severity_model", "severity_num", "sla_target_hours", "sla_breached")
+
+
+def ticket_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sla_tickets_with_features(spark, data_dir).select(
+        *KEY, "resolution_hours", "hour_reported", "day_of_week", "is_monday", "is_friday", "is_weekend",
+        "is_after_hours", "month_num", "quarter", "is_qtr_end")
+
+
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     t = sla_tickets_with_features(spark, data_dir).withColumn("report_month", month_key(F.col("reported_at")))
     return t.groupBy("report_month").agg(
@@ -194,3 +207,14 @@ def monthly_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(sev == "S3").alias("s3_count"),
         F.count_if(sev.startswith("S4")).alias("s4_count"),
     )
+
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB statement that states independently what the SLA query ``name`` returns,
+    over the input tables registered as views under their own names: the shared
+    ticket prefix (sql/sla_tickets.sql) followed by the query's own part."""
+    prefix = (_SQL_DIR / "sla_tickets.sql").read_text()
+    return prefix + "\n" + (_SQL_DIR / f"{name}.sql").read_text()
