@@ -129,9 +129,13 @@ def class_weight(train: DataFrame) -> float:
 
 
 def fit_gbt(train: DataFrame, params: C.ModelParams, pos_weight: float | None = None) -> GBTClassificationModel:
-    """Weighted boosted trees; breach rows weigh negatives / positives of ``train``."""
+    """Weighted boosted trees; breach rows weigh negatives / positives of ``train``.
+
+    The learner gets only (label, features, weight): a compact frame it caches
+    itself, without the lineage of the feature pipeline behind it."""
     w = class_weight(train) if pos_weight is None else pos_weight
-    data = assemble(train).withColumn("_w", F.when(F.col("label") == 1, F.lit(w)).otherwise(F.lit(1.0)))
+    data = assemble(train).select(
+        "label", "features", F.when(F.col("label") == 1, F.lit(w)).otherwise(F.lit(1.0)).alias("_w"))
     gbt = GBTClassifier(labelCol="label", featuresCol="features", weightCol="_w", maxIter=params.max_iter,
                         stepSize=params.step_size, maxDepth=params.max_depth,
                         subsamplingRate=params.subsampling_rate, seed=params.seed)

@@ -91,3 +91,8 @@ def match_rate(merged: DataFrame) -> DataFrame:
     """Share of tickets that found a classification."""
     return merged.agg(F.count(F.lit(1)).alias("tickets"), F.count_if("classified").alias("matched")).withColumn(
         "match_rate", F.when(F.col("tickets") > 0, F.col("matched") / F.col("tickets")))
+
+
+def merge_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets, tickets with a classification, and their ratio."""
+    return match_rate(pipeline(spark, data_dir).merged)

@@ -14,7 +14,7 @@ from deskpulse.functions import sla as S
 from deskpulse.operators import model as M
 from deskpulse.operators.risk import clip_risk
 from deskpulse.plans.pipeline import TicketPipeline, pipeline
-from deskpulse.session import run_dir
+from deskpulse.session import run_dir, shared_dir
 
 KEY = ["data_year", "incident_id"]
 
@@ -32,8 +32,10 @@ class ModelStages:
 
     @cached_property
     def training_set(self) -> DataFrame:
-        return M.training_set(self.p.training, self.p.category_history, self.encodings).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        """Materialised in the shared checkpoint folder: every model fit and fold reads
+        it many times, and the feature lineage behind it is long."""
+        shared_dir(self.p.spark)
+        return M.training_set(self.p.training, self.p.category_history, self.encodings).checkpoint(eager=True)
 
     @cached_property
     def has_model(self) -> bool:
@@ -41,8 +43,8 @@ class ModelStages:
 
     @cached_property
     def split(self) -> DataFrame:
-        return M.stratified_split(self.training_set, self.params.test_fraction, self.params.seed).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        return M.stratified_split(self.training_set, self.params.test_fraction, self.params.seed).checkpoint(
+            eager=True)
 
     @cached_property
     def train_part(self) -> DataFrame:
