@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from deskpulse import config as C
 from deskpulse.functions import sla as S
 from deskpulse.functions.text import strip_blank
+from deskpulse.operators.tickets import join_on_ticket
 
 
 def useful_note(note: Column) -> Column:
@@ -123,16 +124,20 @@ def similar_entries(queries: DataFrame, kb: DataFrame, q_w: DataFrame, k_w: Data
     """The SIMILAR_TOP_K best entries per ticket: score = cosine + bonus for the same
     category, ties by note. ``candidates`` (ticket, note) pairs restrict the search;
     by default every pair sharing a term is scored exactly."""
+    keys = ["data_year", "incident_id", "note"]
+    fillers = _fillers(queries, kb)
     if candidates is None:
-        scored = _pair_cosines(q_w, k_w)
+        # Every pair sharing a term is scored; a filler without a shared term has cosine 0.
+        pairs = _pair_cosines(q_w, k_w).unionByName(fillers.withColumn("cosine", F.lit(0.0))).groupBy(
+            *keys).agg(F.max("cosine").alias("cosine"))
     else:
-        scored = candidates.join(q_w, ["data_year", "incident_id"]).join(
-            k_w.withColumnRenamed("weight", "kweight"), ["note", "term"]).groupBy(
-            "data_year", "incident_id", "note").agg(F.sum(F.col("weight") * F.col("kweight")).alias("cosine"))
-    pairs = scored.unionByName(_fillers(queries, kb).withColumn("cosine", F.lit(0.0))).groupBy(
-        "data_year", "incident_id", "note").agg(F.max("cosine").alias("cosine"))
-    pairs = pairs.join(queries.select("data_year", "incident_id", F.col("category").alias("q_cat")),
-                       ["data_year", "incident_id"]).join(
+        # Only the given pairs (and the fillers) are scored, each exactly over all its terms.
+        wanted = candidates.select(*keys).unionByName(fillers).distinct()
+        sums = join_on_ticket(wanted, q_w).join(k_w.withColumnRenamed("weight", "kweight"), ["note", "term"]).groupBy(
+            *keys).agg(F.sum(F.col("weight") * F.col("kweight")).alias("cosine"))
+        pairs = join_on_ticket(wanted, sums, "left", keys=tuple(keys)).withColumn(
+            "cosine", F.coalesce("cosine", F.lit(0.0)))
+    pairs = join_on_ticket(pairs, queries.select("data_year", "incident_id", F.col("category").alias("q_cat"))).join(
         kb.select("note", F.col("category").alias("kb_cat")), "note")
     pairs = pairs.withColumn("score", F.col("cosine") + F.when(
         F.col("q_cat").eqNullSafe(F.col("kb_cat")) & F.col("q_cat").isNotNull(), F.lit(C.SAME_CATEGORY_BONUS))
@@ -162,8 +167,8 @@ def suggestions(top: DataFrame, kb: DataFrame, tickets: DataFrame) -> DataFrame:
     entries = entries.withColumn("_k", F.row_number().over(first_of_key)).where(F.col("_k") == 1)
     w = Window.partitionBy("data_year", "incident_id").orderBy("pos")
     kept = entries.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= C.SUGGESTIONS_PER_TICKET)
-    kept = kept.join(tickets.select("data_year", "incident_id", "summary", "category", "breach_risk",
-                                    "risk_level"), ["data_year", "incident_id"])
+    kept = join_on_ticket(kept, tickets.select("data_year", "incident_id", "summary", "category", "breach_risk",
+                                               "risk_level"))
     score = S.half_even(F.col("score"), 3)
     return kept.select(
         "data_year", "incident_id", F.col("rank").cast("int"), F.substring("summary", 1, 100).alias("summary_100"),

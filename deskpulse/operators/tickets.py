@@ -79,3 +79,16 @@ def enrich_tickets(tickets: DataFrame, holidays: list[_dt.date], as_of: _dt.date
         "month": month_key(F.col("reported_at")),
         "duration_bucket": S.duration_bucket(F.col("working_hours")),
     })
+
+
+def join_on_ticket(left: DataFrame, right: DataFrame, how: str = "inner",
+                   keys: tuple[str, ...] = ("data_year", "incident_id")) -> DataFrame:
+    """Join on the ticket key where a null ticket number matches a null one: the lines
+    without a number form one ticket per data year and must not fall out of a join."""
+    renamed = {k: f"_right_{k}" for k in keys}
+    r = right.withColumnsRenamed(renamed)
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[renamed[k]])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*renamed.values())

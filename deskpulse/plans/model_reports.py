@@ -13,6 +13,7 @@ from deskpulse import config as C
 from deskpulse.functions import sla as S
 from deskpulse.operators import model as M
 from deskpulse.operators.risk import clip_risk
+from deskpulse.operators.tickets import join_on_ticket
 from deskpulse.plans.pipeline import TicketPipeline, pipeline
 from deskpulse.session import run_dir, shared_dir
 
@@ -159,7 +160,7 @@ def model_scores(st: ModelStages) -> DataFrame:
     if not st.has_model:
         return scored.select(*KEY, "breach_risk", "risk_level")
     probs = st.calibrated.predict(st.scoring_features.select(*KEY, *M.FEATURES)).select(*KEY, "prob")
-    out = scored.select(*KEY, "urgency_boost").join(probs, KEY, "left")
+    out = join_on_ticket(scored.select(*KEY, "urgency_boost"), probs, "left")
     risk = clip_risk(F.col("prob") * 100.0 + F.col("urgency_boost"))
     return out.select(*KEY, risk.alias("breach_risk"), S.risk_level(risk).alias("risk_level"))
 
@@ -178,7 +179,7 @@ def persist_and_reload(st: ModelStages, path: str) -> DataFrame:
     M.save_model(st.calibrated, st.base_model, path, st.encodings, st.p.category_history, meta)
     loaded_model, _, _, _ = M.load_model(spark, path)
     loaded = loaded_model.predict(feats).select(*KEY, F.col("prob").alias("prob_loaded"))
-    return saved.join(loaded, KEY)
+    return join_on_ticket(saved, loaded)
 
 
 def model_persist_reload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,9 @@ class TicketPipeline:
     @cached_property
     def tickets(self) -> DataFrame:
         """One enriched ticket per (data_year, incident_id), with all its line's columns."""
-        latest = TK.latest_per_key(self.preferred, ("data_year", "incident_id"))
+        # The free-text description is only read by classification, which works on
+        # the extract lines directly; leaving it out keeps the dedup shuffle narrow.
+        latest = TK.latest_per_key(self.preferred.drop("description"), ("data_year", "incident_id"))
         return TK.enrich_tickets(latest, self.holidays, self.as_of)
 
     # -- classification -----------------------------------------------------

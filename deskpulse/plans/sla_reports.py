@@ -111,23 +111,21 @@ def duration_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_summary(tickets: DataFrame) -> DataFrame:
     """Counts per data year plus a 'TOTAL' row whose rate is recomputed from the sums.
 
-    The total is summed from the (tiny) per-year rows instead of re-aggregating
-    the tickets, so the ticket table is scanned once.
+    One rollup pass: the grand total comes from the same partial aggregates as the
+    year rows, so the ticket table is computed and scanned once.
     """
-    per_year = tickets.groupBy("data_year").agg(
+    counts = ["total", "closed", "open", "met", "breached"]
+    agg = tickets.rollup("data_year").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("ticket_status") == "Closed").alias("closed"),
         F.count_if(F.col("ticket_status") == "Open").alias("open"),
         F.count_if(F.col("sla_met")).alias("met"),
         F.count_if(~F.col("sla_met")).alias("breached"),
-    ).withColumn("data_year", F.col("data_year").cast("string"))
-    counts = ["total", "closed", "open", "met", "breached"]
-    total = per_year.agg(*[F.sum(c).cast("long").alias(c) for c in counts]).withColumn("data_year", F.lit("TOTAL"))
-    both = per_year.unionByName(total.select(per_year.columns))
-    return both.withColumn(
-        "breach_rate_pct",
-        S.half_even(F.when(F.col("total") > 0, F.col("breached") * 100.0 / F.col("total")).otherwise(0.0), 1),
-    ).select("data_year", *counts, "breach_rate_pct")
+        F.grouping_id().alias("_gid"),
+    )
+    label = F.when(F.col("_gid") == 1, F.lit("TOTAL")).otherwise(F.col("data_year").cast("string"))
+    rate = S.half_even(F.when(F.col("total") > 0, F.col("breached") * 100.0 / F.col("total")).otherwise(0.0), 1)
+    return agg.select(label.alias("data_year"), *counts, rate.alias("breach_rate_pct"))
 
 
 def year_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
