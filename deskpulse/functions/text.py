@@ -31,16 +31,22 @@ def strip_blank(c: Column) -> Column:
 def normalize_whitespace(c: Column) -> Column:
     """Canonical blanks: U+3000 to space, CR LF and CR to LF, runs of spaces/tabs to
     one space, no blanks after a line end, stripped. Idempotent; null stays null."""
-    x = F.regexp_replace(c, "　", " ")
-    x = F.regexp_replace(x, "\r\n", "\n")
-    x = F.regexp_replace(x, "\r", "\n")
+    x = F.translate(c, "　", " ")
+    x = F.regexp_replace(x, "\r\n?", "\n")
     x = F.regexp_replace(x, "[ \t]+", " ")
-    x = F.regexp_replace(x, "\n[ \t]+", "\n")
+    # After the previous step a line end is followed by at most one space.
+    x = F.replace(x, F.lit("\n "), F.lit("\n"))
     return strip_blank(x)
 
 
 def _line_scan(t: Column) -> Column:
-    """Collect the lines between a 'description' label line and a 'please provide' line."""
+    """Collect the lines between a 'description' label line and a 'please provide' line.
+
+    One pass over the lines with an accumulator: (started, stopped, chunks). A label
+    line starts the block (and is itself skipped); before the block, a line
+    'description: rest' starts it with its rest; inside the block a 'please provide'
+    line ends it and every other line is collected.
+    """
     lines = F.transform(F.split(t, "\n"), lambda ln: strip_blank(ln))
 
     def is_label(ln: Column) -> Column:
@@ -50,28 +56,42 @@ def _line_scan(t: Column) -> Column:
         return ln.rlike(rf"(?isU)^description{_SEP}(.+)$")
 
     def is_stop(ln: Column) -> Column:
-        return ln.rlike(r"(?iU)^please\s*provide\s*[:_-]?\s*$") | ln.rlike(
-            rf"(?iU)^please\s*provide\s*[:_-]"
+        return ln.rlike(r"(?iU)^please\s*provide\s*[:_-]?\s*$") | ln.rlike(rf"(?iU)^please\s*provide\s*[:_-]")
+
+    def state(started: Column, stopped: Column, chunks: Column) -> Column:
+        return F.struct(started.alias("started"), stopped.alias("stopped"), chunks.alias("chunks"))
+
+    def step(acc: Column, ln: Column) -> Column:
+        rest = normalize_whitespace(F.regexp_extract(ln, rf"(?isU)^description{_SEP}(.+)$", 1))
+        return (
+            F.when(acc["stopped"], acc)
+            .when(is_label(ln), state(F.lit(True), F.lit(False), acc["chunks"]))
+            .when(~acc["started"] & labelled(ln),
+                  state(F.lit(True), F.lit(False), F.array_append(acc["chunks"], rest)))
+            .when(~acc["started"], acc)
+            .when(is_stop(ln), state(F.lit(True), F.lit(True), acc["chunks"]))
+            .otherwise(state(F.lit(True), F.lit(False), F.array_append(acc["chunks"], ln)))
         )
 
-    # Index of the line that opens the block (1-based), 0 if none.
-    idx = F.sequence(F.lit(1), F.size(lines))
-    opens = F.filter(idx, lambda i: is_label(F.try_element_at(lines, i)) | labelled(F.try_element_at(lines, i)))
-    first = F.coalesce(F.try_element_at(opens, F.lit(1)), F.lit(0))
-    start_line = F.try_element_at(lines, first)
-    head = F.when(
-        (first > 0) & ~is_label(start_line),
-        normalize_whitespace(F.regexp_extract(start_line, rf"(?isU)^description{_SEP}(.+)$", 1)),
-    ).otherwise(F.lit(""))
-    after = F.filter(idx, lambda i: i > first)
-    stops = F.filter(after, lambda i: is_stop(F.try_element_at(lines, i)))
-    stop = F.coalesce(F.try_element_at(stops, F.lit(1)), F.size(lines) + 1)
-    # Label lines inside the block are skipped, everything else up to the stop is kept.
-    kept = F.filter(after, lambda i: (i < stop) & ~is_label(F.try_element_at(lines, i)))
-    body = F.transform(kept, lambda i: F.try_element_at(lines, i))
-    chunks = F.filter(F.concat(F.array(head), body), lambda x: x != "")
-    joined = normalize_whitespace(F.array_join(chunks, " "))
-    return F.when(first > 0, joined).otherwise(F.lit(""))
+    init = state(F.lit(False), F.lit(False), F.array().cast("array<string>"))
+    chunks = F.aggregate(lines, init, step, lambda acc: acc["chunks"])
+    return normalize_whitespace(F.array_join(F.filter(chunks, lambda x: x != ""), " "))
+
+
+# Characters that match an ASCII letter case-insensitively in Unicode mode but do not
+# lower-case to it, with the letter they stand for.
+_CASE_FOLD_FROM = "İıſK"
+_CASE_FOLD_TO = "iisk"
+
+
+def folded_lower(c: Column) -> Column:
+    """Lower case with the few non-ASCII letters that match ASCII letters folded, so a
+    plain ``contains`` of an ASCII word is a safe pre-test for a case-insensitive regex."""
+    return F.lower(F.translate(c, _CASE_FOLD_FROM, _CASE_FOLD_TO))
+
+
+# The word each form needs before its regex can match (the cheap pre-test).
+_PATTERN_WORDS = ("description", "description", "desc", "desc", "issue", "issue", "issue")
 
 
 def extract_description(description: Column) -> Column:
@@ -82,9 +102,10 @@ def extract_description(description: Column) -> Column:
     line; else the whole normalised text. Null or blank input gives ''.
     """
     t = normalize_whitespace(description)
+    low = folded_lower(t)
     candidates = [
-        F.nullif(normalize_whitespace(F.regexp_extract(t, f"(?isU){p}", 1)), F.lit(""))
-        for p in DESCRIPTION_PATTERNS
+        F.when(low.contains(word), F.nullif(normalize_whitespace(F.regexp_extract(t, f"(?isU){p}", 1)), F.lit("")))
+        for p, word in zip(DESCRIPTION_PATTERNS, _PATTERN_WORDS)
     ]
-    line_rule = F.nullif(_line_scan(t), F.lit(""))
+    line_rule = F.when(low.contains("description"), F.nullif(_line_scan(t), F.lit("")))
     return F.when(t.isNull() | (t == ""), F.lit("")).otherwise(F.coalesce(*candidates, line_rule, t))
