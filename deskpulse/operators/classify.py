@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskpulse import config as C
 from deskpulse.functions.dates import epoch_micros, parse_reported
-from deskpulse.functions.text import extract_description, strip_blank
+from deskpulse.functions.text import extract_description, folded_lower, strip_blank
 from deskpulse.sources.rules import OTHERS, PatternLabel, Rule, RuleSet
 
 # Matching semantics of every rule: case-insensitive, Unicode word characters and
@@ -65,13 +65,29 @@ def _matches(text: Column, regex: str) -> Column:
     return text.rlike(REGEX_FLAGS + regex)
 
 
+def _gated(text: Column, folded: Column, rule: Rule) -> Column:
+    """The rule's regex, behind its word pre-test when it has one (``contains`` is far
+    cheaper than a case-insensitive Unicode regex scan and rejects most texts)."""
+    if not rule.gate:
+        return _matches(text, rule.regex)
+    pretest = None
+    for words in rule.gate:
+        alt = None
+        for w in words:
+            c = folded.contains(w)
+            alt = c if alt is None else alt & c
+        pretest = alt if pretest is None else pretest | alt
+    return pretest & _matches(text, rule.regex)
+
+
 def _hit_array(text: Column, rules: list[Rule]) -> Column:
+    folded = folded_lower(text)
     if not rules:
         return F.array().cast("array<struct<sheet_row:int,category:string,score:int,cue:string>>")
     chunks = []
     for i in range(0, len(rules), RULE_CHUNK):
         part = [
-            F.when(_matches(text, r.regex),
+            F.when(_gated(text, folded, r),
                    F.struct(F.lit(r.sheet_row).alias("sheet_row"), F.lit(r.category).alias("category"),
                             F.lit(r.score).alias("score"), F.lit(r.cue).alias("cue")))
             for r in rules[i:i + RULE_CHUNK]

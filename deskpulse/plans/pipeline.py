@@ -92,8 +92,10 @@ class TicketPipeline:
     # -- merge, features, history, risk ------------------------------------
     @cached_property
     def merged(self) -> DataFrame:
+        """Enriched tickets with their classification and features; read by the history
+        aggregates, the scoring, the knowledge base and the model, so it is persisted."""
         df = FE.merge_classification(self.tickets, self.classified)
-        return FE.dimension_features(FE.time_features(FE.model_fields(df)))
+        return FE.dimension_features(FE.time_features(FE.model_fields(df))).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def training(self) -> DataFrame:
@@ -101,7 +103,7 @@ class TicketPipeline:
 
     @cached_property
     def category_history(self) -> DataFrame:
-        return FE.category_history(self.training)
+        return FE.category_history(self.training).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def severity_history(self) -> DataFrame:
