@@ -9,6 +9,8 @@ from deskpulse import config as C
 from deskpulse.functions import sla as S
 from deskpulse.functions.dates import hours_between, month_key
 from deskpulse.functions.text import strip_blank
+from deskpulse.operators.quantiles import exact_quantiles
+from deskpulse.operators.tickets import join_on_ticket
 
 UNCLASSIFIED = "Unclassified"
 
@@ -92,20 +94,24 @@ def training_rows(merged: DataFrame) -> DataFrame:
     return merged.where(~S.is_open_status(F.col("status")))
 
 
+HISTORY_QUANTILES = {"median_hours": 0.5, "p75_hours": 0.75, "p90_hours": 0.9}
+
+
 def category_history(train: DataFrame) -> DataFrame:
     """Breach rate, exact resolution-hour percentiles and count per category, plus a
-    'global' row over all training rows."""
-    aggs = [
-        F.avg("sla_breached").cast("double").alias("breach_rate"),
-        F.percentile("resolution_hours", [0.5, 0.75, 0.9]).alias("_p"),
-        F.count(F.lit(1)).alias("tickets"),
-    ]
-    per_cat = train.groupBy("category").agg(*aggs).withColumn("scope", F.lit("category"))
-    overall = train.agg(*aggs).withColumns({"scope": F.lit("global"),
-                                            "category": F.lit(None).cast("string")})
-    cols = ["scope", "category", "breach_rate", F.col("_p")[0].alias("median_hours"),
-            F.col("_p")[1].alias("p75_hours"), F.col("_p")[2].alias("p90_hours"), "tickets"]
-    return per_cat.select(*cols).unionByName(overall.select(*cols))
+    'global' row over all training rows. Percentiles come from ``exact_quantiles``
+    (distributed ranking), so a dominant category is not held in one task."""
+    aggs = [F.avg("sla_breached").cast("double").alias("breach_rate"), F.count(F.lit(1)).alias("tickets")]
+    per_cat = train.groupBy("category").agg(*aggs)
+    per_cat = join_on_ticket(per_cat, exact_quantiles(train, ["category"], "resolution_hours", HISTORY_QUANTILES),
+                             "left", keys=("category",))
+    # The all-rows quantiles are one row of three numbers: carried as literals.
+    gq = exact_quantiles(train, [], "resolution_hours", HISTORY_QUANTILES).first()
+    overall = train.agg(*aggs).withColumns(
+        {name: F.lit(gq[name] if gq is not None else None).cast("double") for name in HISTORY_QUANTILES})
+    cols = ["scope", "category", "breach_rate", *HISTORY_QUANTILES, "tickets"]
+    return per_cat.withColumn("scope", F.lit("category")).select(*cols).unionByName(
+        overall.withColumns({"scope": F.lit("global"), "category": F.lit(None).cast("string")}).select(*cols))
 
 
 def severity_history(train: DataFrame) -> DataFrame:

@@ -91,6 +91,8 @@ class ModelStages:
         """All merged tickets with the twenty features, nulls replaced by the exact
         median of that feature over all merged tickets."""
         feats = M.feature_table(self.p.merged, self.p.category_history, self.encodings)
+        # Every feature takes few distinct values (flags, calendar parts, codes, per-category
+        # statistics), so Spark's exact median keeps a small value-count map.
         medians = feats.agg(*[F.median(c).alias(c) for c in M.FEATURES]).first().asDict()
         fill = {c: v for c, v in medians.items() if v is not None}
         return feats.withColumns({c: F.coalesce(F.col(c), F.lit(v)).cast("double") for c, v in fill.items()})

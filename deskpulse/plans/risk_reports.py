@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from deskpulse import config as C
 from deskpulse.functions import sla as S
+from deskpulse.operators.quantiles import exact_quantiles
 from deskpulse.operators.ranking import global_rank, top_k
+from deskpulse.operators.tickets import join_on_ticket
 from deskpulse.plans.pipeline import pipeline
 
 KEY = ("data_year", "incident_id")
@@ -167,13 +169,16 @@ def top_breach_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     m = pipeline(spark, data_dir).merged
-    return m.groupBy("category").agg(
+    counts = m.groupBy("category").agg(
         F.count("incident_id").alias("tickets"),
         F.sum("sla_breached").cast("long").alias("breached"),
         S.half_even(F.avg("sla_breached") * 100.0, 1).alias("breach_rate_pct"),
         S.half_even(F.avg("resolution_hours"), 1).alias("avg_hrs"),
-        S.half_even(F.median("resolution_hours"), 1).alias("median_hrs"),
-    ).orderBy(F.desc("breach_rate_pct"), "category")
+    )
+    medians = exact_quantiles(m, ["category"], "resolution_hours", {"_median": 0.5})
+    out = join_on_ticket(counts, medians, "left", keys=("category",))
+    return out.select("category", "tickets", "breached", "breach_rate_pct", "avg_hrs",
+                      S.half_even(F.col("_median"), 1).alias("median_hrs")).orderBy(F.desc("breach_rate_pct"), "category")
 
 
 def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,16 +196,18 @@ HIST_BINS = 40
 def resolution_histogram(merged: DataFrame) -> DataFrame:
     """40 equal-width bins of positive resolution hours below their exact 95th percentile."""
     v = merged.select(F.col("resolution_hours").alias("v")).where(F.col("v") > 0)
-    p95 = v.agg(F.percentile("v", 0.95).alias("p")).first()["p"]
+    top = exact_quantiles(v, [], "v", {"p": 0.95}).first()
+    p95 = top["p"] if top is not None else None
     if p95 is None:
         return merged.sparkSession.createDataFrame(
             [], "bin int, lo double, hi double, tickets bigint, median_hours double, mean_hours double")
     kept = v.where(F.col("v") < F.lit(p95))
-    stats = kept.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.median("v").alias("med"),
+    stats = kept.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
                      F.avg("v").alias("mean"), F.count(F.lit(1)).alias("n")).first()
     if not stats["n"]:
         return merged.sparkSession.createDataFrame(
             [], "bin int, lo double, hi double, tickets bigint, median_hours double, mean_hours double")
+    median = exact_quantiles(kept, [], "v", {"m": 0.5}).first()["m"]
     lo, hi = float(stats["lo"]), float(stats["hi"])
     step = (hi - lo) / HIST_BINS
 
@@ -218,7 +225,7 @@ def resolution_histogram(merged: DataFrame) -> DataFrame:
     return bins.join(F.broadcast(counts), "bin", "left").select(
         "bin", edge(F.col("bin") - 1).alias("lo"), edge(F.col("bin")).alias("hi"),
         F.coalesce("tickets", F.lit(0)).cast("long").alias("tickets"),
-        F.lit(float(stats["med"])).alias("median_hours"), F.lit(float(stats["mean"])).alias("mean_hours"),
+        F.lit(float(median)).alias("median_hours"), F.lit(float(stats["mean"])).alias("mean_hours"),
     ).orderBy("bin")
 
 

@@ -15,6 +15,8 @@ from deskpulse.functions import sla as S
 from deskpulse.functions.dates import month_key, ntz_literal, parse_reported, parse_serial, parse_text_datetime
 from deskpulse.operators import features as FE
 from deskpulse.operators import tickets as TK
+from deskpulse.operators.quantiles import exact_quantiles
+from deskpulse.operators.tickets import join_on_ticket
 from deskpulse.plans.pipeline import pipeline
 from deskpulse.sources import extract as EX
 from deskpulse.sources import holidays as HO
@@ -193,18 +195,23 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_health(spark: SparkSession, data_dir: str) -> DataFrame:
     t = sla_tickets_with_features(spark, data_dir).withColumn("report_month", month_key(F.col("reported_at")))
     sev = F.col("severity")
-    return t.groupBy("data_year", "report_month").agg(
+    keys = ("data_year", "report_month")
+    medians = exact_quantiles(t, list(keys), "working_hours", {"_median": 0.5})
+    counts = t.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("ticket_status") == "Closed").alias("closed"),
         F.sum("sla_breached").cast("long").alias("breached"),
         S.half_even(F.avg("sla_breached") * 100.0, 1).alias("breach_rate_pct"),
         S.half_even(F.avg("working_hours"), 1).alias("avg_working_hrs"),
-        S.half_even(F.median("working_hours"), 1).alias("median_working_hrs"),
         F.count_if(sev == "S1").alias("s1_count"),
         F.count_if(sev == "S2").alias("s2_count"),
         F.count_if(sev == "S3").alias("s3_count"),
         F.count_if(sev.startswith("S4")).alias("s4_count"),
     )
+    out = join_on_ticket(counts, medians, "left", keys=keys)
+    return out.select(*keys, "total", "closed", "breached", "breach_rate_pct", "avg_working_hrs",
+                      S.half_even(F.col("_median"), 1).alias("median_working_hrs"),
+                      "s1_count", "s2_count", "s3_count", "s4_count")
 
 
 _SQL_DIR = Path(__file__).with_name("sql")
