@@ -14,7 +14,10 @@ def _interp(values, q):
     return v[lo] + (pos - lo) * (v[hi] - v[lo])
 
 
-def test_matches_sorted_interpolation(spark):
+def test_matches_sorted_interpolation(spark, monkeypatch):
+    from deskpulse.operators import quantiles as Q
+
+    monkeypatch.setattr(Q, "IN_TASK_LIMIT", 100)
     rnd = random.Random(1)
     # One group holds most rows; one group has a single value; one has only nulls.
     rows = [("hot", rnd.random() * 100) for _ in range(3000)] + [("a", float(i)) for i in range(10)]
@@ -31,3 +34,18 @@ def test_matches_sorted_interpolation(spark):
     assert abs(overall - _interp([v for _, v in rows if v is not None], 0.95)) < 1e-9
     spark_exact = df.where(F.col("g") == "hot").agg(F.percentile("v", 0.9)).first()[0]
     assert abs(got["hot"]["p90"] - spark_exact) < 1e-9
+
+
+def test_distributed_path_equals_in_task_path(spark, monkeypatch):
+    from deskpulse.operators import quantiles as Q
+
+    rnd = random.Random(2)
+    rows = [(rnd.choice(["x", "y", None]), rnd.random()) for _ in range(500)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = {"p50": 0.5, "p90": 0.9}
+    fast = {r["g"]: (r["p50"], r["p90"]) for r in Q.exact_quantiles(df, ["g"], "v", qs).collect()}
+    monkeypatch.setattr(Q, "IN_TASK_LIMIT", 10)
+    dist = {r["g"]: (r["p50"], r["p90"]) for r in Q.exact_quantiles(df, ["g"], "v", qs).collect()}
+    assert fast.keys() == dist.keys()
+    for k in fast:
+        assert abs(fast[k][0] - dist[k][0]) < 1e-12 and abs(fast[k][1] - dist[k][1]) < 1e-12
