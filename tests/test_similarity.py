@@ -112,3 +112,19 @@ def test_suggestions_skip_repeated_note_keys(spark):
     rows = SI.suggestions(top, kb, tickets).orderBy("rank").collect()
     assert [(r["rank"], r["resolution"], r["confidence"]) for r in rows] == [
         (1, "Fix A", "HIGH"), (2, "Fix B", "HIGH"), (3, "Fix C", "LOW")]
+
+
+def test_approximate_recall_on_small_tables(spark, small_dir):
+    from deskpulse.plans import suggestion_reports as S
+
+    keys = ["data_year", "incident_id"]
+    exact = S.summary_similarity_top9(spark, small_dir)
+    approx = S.approx_similar_entries(spark, small_dir)
+    ninth = exact.groupBy(*keys).agg(F.min("score").alias("s9"), F.count(F.lit(1)).alias("n"))
+    # Ties count in the ticket's favour: a returned entry scoring at least the ninth exact score is a hit.
+    hits = approx.join(ninth, keys).where(F.col("score") >= F.col("s9") - 1e-12).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("h"))
+    recall = ninth.join(hits, keys, "left").select(
+        (F.least(F.coalesce("h", F.lit(0)), F.col("n")) / F.col("n")).alias("r")).agg(F.avg("r")).first()[0]
+    assert recall >= 0.9
+    assert approx.select(*keys).distinct().count() == exact.select(*keys).distinct().count()
