@@ -217,7 +217,7 @@ def monthly_health(spark: SparkSession, data_dir: str) -> DataFrame:
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """DuckDB statement that states independently what the SLA query ``name`` returns,
     over the input tables registered as views under their own names: the shared
     ticket prefix (sql/sla_tickets.sql) followed by the query's own part."""

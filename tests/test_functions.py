@@ -79,7 +79,7 @@ def test_hour_bucket_wraps_and_business_bucket(spark):
 
 
 def _walk(start, end, holidays):
-    """Day-by-day reference: hours of [start, end) in 09:00-24:00 on working days."""
+    """Day-by-day walk: hours of [start, end) in 09:00-24:00 on working days."""
     if start is None:
         return None
     if end <= start:
