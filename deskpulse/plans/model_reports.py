@@ -98,14 +98,8 @@ class ModelStages:
         return feats.withColumns({c: F.coalesce(F.col(c), F.lit(v)).cast("double") for c, v in fill.items()})
 
 
-def model_stages(p: TicketPipeline) -> ModelStages:
-    if "_model_stages" not in p.__dict__:
-        p.__dict__["_model_stages"] = ModelStages(p)
-    return p.__dict__["_model_stages"]
-
-
 def _stages(spark: SparkSession, data_dir: str) -> ModelStages:
-    return model_stages(pipeline(spark, data_dir))
+    return pipeline(spark, data_dir).model
 
 
 def breach_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

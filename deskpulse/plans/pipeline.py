@@ -125,6 +125,13 @@ class TicketPipeline:
     def similarity(self) -> "SuggestionStages":
         return SuggestionStages(self)
 
+    @cached_property
+    def model(self):
+        """Training data, split, models and metrics of the breach model (built on first use)."""
+        from deskpulse.plans.model_reports import ModelStages
+
+        return ModelStages(self)
+
 
 def pipeline(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> TicketPipeline:
     """The pipeline of a data folder, shared by every report built in this session."""
