@@ -77,3 +77,14 @@ def unpacked(df: DataFrame, replaced: dict[str, Column], name: str = "_row") ->
     own = df.schema[name].dataType.names
     kept = [replaced[c].alias(c) if c in replaced else F.col(name)[c].alias(c) for c in own]
     return df.select(*kept, *[v.alias(c) for c, v in replaced.items() if c not in own])
+
+
+def bounded_sample(df: DataFrame, rows: int, *key: str) -> DataFrame:
+    """At most ``rows`` rows of ``df``, drawn by the hash of ``key``; all of them if there are no more.
+
+    Thinning by hash comes first, so the final cut sees about ``rows`` rows in all
+    and not that many per partition.
+    """
+    share = min(1.0, 1.1 * rows / max(1, df.count()))
+    drawn = F.pmod(F.xxhash64(*key), F.lit(1 << 30)) < int(share * (1 << 30)) + 1
+    return df.where(drawn).orderBy(F.xxhash64(*key), *key).limit(rows)

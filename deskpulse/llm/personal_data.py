@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskpulse.llm.columns import bounded_sample
 from deskpulse.llm.tagger import Weights, best_path, emissions, train
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -145,19 +146,30 @@ def training_windows(text: str) -> tuple[list[np.ndarray], list[np.ndarray]]:
     return chars, wanted
 
 
-def fit_tagger(docs: DataFrame, max_texts: int = 1500, steps: int = 300) -> Weights | None:
-    """Fit on pattern spans in at most ``max_texts`` texts that have a digit or at sign."""
-    order = F.xxhash64("text")
-    drawn = docs.select("text").where(F.col("text").rlike("[0-9@]")).orderBy(order, "text").limit(max_texts)
+def fit_tagger(docs: DataFrame, max_texts: int = 20_000, max_windows: int = 40, steps: int = 300) -> Weights | None:
+    """Fit on pattern spans in at most ``max_texts`` texts, with at most ``max_windows`` evenly spread windows of each."""
+    known = docs.select("text", F.xxhash64("text").alias("_hash"))
+    names = bounded_sample(known.select("_hash").distinct(), max_texts, "_hash")
+    drawn = known.where(F.col("text").rlike("[0-9@]")).join(F.broadcast(names), "_hash")
 
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = [training_windows(t) for b in batches for t in b["text"]]
-        chars, tags = [c for f in found for c in f[0]], [t for f in found for t in f[1]]
-        if chars:
-            w = train(np.array(chars), np.array(tags).astype(np.int64), CLASSES, ALLOWED, steps=steps)
-            yield pd.DataFrame({"part": range(5), "numbers": [p.astype(np.float64).ravel().tolist() for p in w.each()], "shape": [list(p.shape) for p in w.each()]})
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for name, text in zip(batch["_hash"], batch["text"], strict=True):
+                chars, tags = training_windows(text)
+                rows += [(name, i, chars[i].tobytes(), tags[i].tobytes()) for i in range(0, len(chars), 1 + len(chars) // max_windows)]
+            yield pd.DataFrame(rows, columns=["name", "at", "chars", "tags"])
 
-    rows = drawn.repartition(1).mapInPandas(fit, "part int, numbers array<double>, shape array<int>").collect()
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = sorted((r for b in batches for r in b.itertuples(index=False, name=None)), key=lambda r: r[:2])
+        if rows:
+            chars, tags = (np.frombuffer(b"".join(r[i] for r in rows), np.uint8).reshape(-1, WINDOW) for i in (2, 3))
+            w = train(chars, tags.astype(np.int64), CLASSES, ALLOWED, steps=steps)
+            numbers, shapes = [p.ravel().tolist() for p in w.each()], [list(p.shape) for p in w.each()]
+            yield pd.DataFrame({"part": range(len(shapes)), "numbers": numbers, "shape": shapes})
+
+    windows = drawn.select("_hash", "text").mapInPandas(cut, "name long, at int, chars binary, tags binary").dropDuplicates(["name", "at"])
+    rows = windows.repartition(1).mapInPandas(fit, "part int, numbers array<double>, shape array<int>").collect()
     parts = [np.array(r["numbers"]).reshape(r["shape"]) for r in sorted(rows, key=lambda r: r["part"])]
     return Weights(*parts) if parts else None
 
