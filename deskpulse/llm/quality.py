@@ -132,6 +132,14 @@ def _with_root(groups: DataFrame) -> DataFrame:
 
 
 GROUP = ["_lang", "_source"]
+SALTS = 32
+
+
+def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows with the values of their group. Each group stands once per salt, so that the
+    rows of a large one meet it in many tasks."""
+    spread = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(spread, [*GROUP, "_salt"])
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
@@ -160,7 +168,7 @@ def _start(rows: DataFrame) -> DataFrame:
 def _measured(rows: DataFrame, groups: DataFrame) -> DataFrame:
     mean = [F.col(f"m_{i}") for i in range(len(NAMES))]
     root = {(i, j): F.col(f"r_{i}_{j}") for j, i in PAIRS}
-    return rows.join(groups, GROUP).withColumn("_distance", _distance(mean, root)).select(*rows.columns, "_distance")
+    return _joined(rows, groups).withColumn("_distance", _distance(mean, root)).select(*rows.columns, "_distance")
 
 
 def robust_centres(rows: DataFrame) -> DataFrame:
@@ -169,7 +177,7 @@ def robust_centres(rows: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         measured = _measured(rows, groups)
         radius = measured.groupBy(*GROUP).agg(F.percentile_approx("_distance", KEPT_SHARE, 1000).alias("_radius"))
-        groups = _estimate(measured.join(radius, GROUP).where("_distance <= _radius")).checkpoint()
+        groups = _estimate(_joined(measured, radius).where("_distance <= _radius")).checkpoint()
     return groups
 
 
@@ -188,6 +196,7 @@ def judge_quality(
     )
     rows = counted.select("_row", *GROUP, "_counts.*")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent)
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64("_row", "word_chars"), F.lit(SALTS)).cast("int"))
     rows = rows.withColumn("base_failed", failed).withColumns(dict(zip(NAMES, _vector(), strict=True))).checkpoint()
     judged = rows.where(~F.col("base_failed"))
     measured = _measured(judged, robust_centres(judged)).unionByName(
