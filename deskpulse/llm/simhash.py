@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskpulse.llm.columns import group_key, packed, unpacked
+from deskpulse.llm.columns import bounded_sample, group_key, packed, unpacked
 from deskpulse.llm.components import connected_components
 from deskpulse.session import shared_dir
 
@@ -221,7 +221,7 @@ def _of_runs(rows: pd.DataFrame, starts: np.ndarray, end: int, of_bucket, last:
 def fingerprint_links(fps: DataFrame, max_bits: int, sample: int = 20_000, block: int = 20_000) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct fingerprints (``fp``) within ``max_bits``."""
     total = fps.count()
-    drawn = fps.orderBy(F.xxhash64("fp")).limit(sample).toPandas()["fp"].to_numpy(np.int64).view(np.uint64)
+    drawn = bounded_sample(fps, sample, "fp").toPandas()["fp"].to_numpy(np.int64).view(np.uint64)
     if total < 2:
         return fps.select(F.col("fp").alias("a"), F.col("fp").alias("b")).limit(0)
     entries = fps.mapInPandas(_entries(plan_search(drawn, total, max_bits)), "part int, value long, probe boolean, fp long")

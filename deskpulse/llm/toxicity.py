@@ -23,11 +23,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskpulse.llm.columns import bounded_sample
+from deskpulse.llm.hashing import word_hashes
+
 SLOT_BITS = 20
 # ASCII letters lower-cased, digits kept, other ASCII turned into blanks.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -57,20 +59,9 @@ class ToxicityModel:
         return table
 
 
-class _WordHashes(dict):
-    """Hash per word, remembered; cleared when full so that memory stays bounded."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word, 11)
-        return value
-
-
-def feature_slots(text: str | None, hashes: _WordHashes) -> np.ndarray:
+def feature_slots(text: str | None) -> np.ndarray:
     """Slots of all words, word pairs and skip pairs of a text, with repeats."""
-    found = (text or "").encode("utf-8", "surrogatepass").translate(_PLAIN).split()
-    w = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
+    w = word_hashes((text or "").encode("utf-8", "surrogatepass").translate(_PLAIN))
     turned = w * _MIX
     pairs = (turned[:-1] ^ w[1:]) * _MIX
     skips = ((turned[:-2] + w[2:]) ^ np.uint64(0x5851F42D)) * _MIX
@@ -79,9 +70,8 @@ def feature_slots(text: str | None, hashes: _WordHashes) -> np.ndarray:
 
 @F.pandas_udf(T.BinaryType())
 def _packed_slots(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    hashes = _WordHashes()
     for texts in batches:
-        yield pd.Series([np.unique(feature_slots(t, hashes)).tobytes() for t in texts])
+        yield pd.Series([np.unique(feature_slots(t)).tobytes() for t in texts])
 
 
 def fit_ftrl(examples: list[tuple[np.ndarray, int]], settings: FtrlSettings) -> ToxicityModel:
@@ -113,13 +103,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on ``labels`` (``doc_id``, ``toxic`` 0/1) of ``docs`` (``doc_id``, ``text``)."""
     settings = settings or FtrlSettings()
-    drawn = (
-        labels.where("doc_id is not null and toxic is not null")
-        .groupBy("doc_id")
-        .agg(F.max("toxic").cast("int").alias("_toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labelled)
-    )
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
+    drawn = bounded_sample(known.agg(F.max("toxic").cast("int").alias("_toxic")), max_labelled, "doc_id")
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
         F.xxhash64(F.lit(1), "doc_id", "text").alias("order"), "_toxic", _packed_slots("text").alias("slots")
     )
@@ -146,11 +131,11 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.pandas_udf(T.DoubleType())
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table, hashes = model.dense(), _WordHashes()
+        table = model.dense()
         for texts in batches:
             out = np.empty(len(texts))
             for i, t in enumerate(texts):
-                slots = feature_slots(t, hashes)
+                slots = feature_slots(t)
                 out[i] = model.intercept + table[np.unique(slots[table[slots] != 0])].sum()
             yield pd.Series(1 / (1 + np.exp(-np.clip(out, -30, 30))))
 
