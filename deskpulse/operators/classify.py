@@ -136,7 +136,8 @@ def classify(rows: DataFrame, rule_set: RuleSet, text_col: str = "desc_extract")
     rank_map = F.create_map(*[x for c, i in rank.items() for x in (F.lit(c), F.lit(i))]) if rank else None
     unknown_rank = len(rank) + 1
 
-    df = rows.withColumn("_text", text).withColumn("hits", _hit_array(F.col("_text"), rule_set.rules))
+    df = rows.withColumn("_text", text).withColumn(
+        "hits", F.filter(_hit_array(F.col("_text"), rule_set.rules), lambda _: F.col("_text") != ""))
     primary = F.filter(_category_sums(F.col("hits"), "score"), lambda s: s["score"] > 0)
     df = df.withColumn("_primary", primary)
     fallback = F.filter(_category_sums(_fallback_array(F.col("_text"), rule_set.fallback), "points"),
@@ -169,7 +170,6 @@ def classify(rows: DataFrame, rule_set: RuleSet, text_col: str = "desc_extract")
     )
     cues = F.slice(F.array_distinct(F.transform(
         F.filter("hits", lambda h: h["category"] == F.col("category")), lambda h: h["cue"])), 1, C.MAX_REASON_CUES)
-    cues = F.when(F.col("from_fallback"), F.array().cast("array<string>")).otherwise(cues)
     cues = F.when(F.size(cues) > 0, cues).otherwise(
         F.slice(_lexicon_labels(F.col("_text"), rule_set.lexicon), 1, C.MAX_REASON_CUES))
     reason = F.concat(F.lit("Matched "), F.col("category"), F.lit(" using cues: "),

@@ -232,13 +232,13 @@ def save_model(model: CalibratedModel, base: GBTClassificationModel, path: str,
                history: DataFrame, meta: dict) -> None:
     """Store the fold models, the base model, encodings, category history and metrics together."""
     for i, (gbt, iso) in enumerate(model.pairs):
-        PipelineModel(stages=[gbt, iso]).write().overwrite().save(f"{path}/fold_{i}")
-    base.write().overwrite().save(f"{path}/base")
-    enc.write.mode("overwrite").parquet(f"{path}/encodings")
-    history.write.mode("overwrite").parquet(f"{path}/category_history")
+        PipelineModel(stages=[gbt, iso]).write().save(f"{path}/fold_{i}")
+    base.write().save(f"{path}/base")
+    enc.write.parquet(f"{path}/encodings")
+    history.write.parquet(f"{path}/category_history")
     spark = enc.sparkSession
     spark.createDataFrame([(json.dumps({**meta, "features": FEATURES, "folds": len(model.pairs)}),)],
-                          "meta string").write.mode("overwrite").json(f"{path}/meta")
+                          "meta string").write.json(f"{path}/meta")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[CalibratedModel, DataFrame, DataFrame, dict]:

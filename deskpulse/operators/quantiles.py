@@ -6,10 +6,6 @@ Here the values are range-partitioned and ranked across all tasks
 (``ranking.global_rank``), each group's first rank and size come from a small
 aggregate, and only the one or two rows at each target rank are kept and
 interpolated: linear between ranks, the value at position q x (n - 1) counting from 0.
-
-When the largest group is small enough for one task (IN_TASK_LIMIT values), Spark's
-own exact ``percentile`` (same interpolation) is used instead: one aggregate, no sort.
-The choice is made from the measured largest group size.
 """
 
 from __future__ import annotations
@@ -21,8 +17,6 @@ from deskpulse.operators.ranking import global_rank
 from deskpulse.operators.tickets import join_on_ticket
 
 _ALL = "_all_rows"
-# Largest group whose values one task may hold as a value-count map.
-IN_TASK_LIMIT = 2_000_000
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, float]) -> DataFrame:
@@ -33,12 +27,6 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, fl
     if not keys:
         vals = vals.withColumn(_ALL, F.lit(0))
     vals = vals.select(*group, F.col(value).cast("double").alias("_v"))
-    largest = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("m")).first()["m"]
-    if largest is not None and largest <= IN_TASK_LIMIT:
-        names = list(qs)
-        out = vals.groupBy(*group).agg(F.percentile("_v", [qs[n] for n in names]).alias("_q")).select(
-            *group, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-        return out.drop(_ALL) if not keys else out
     ranked = global_rank(vals, [F.asc(k) for k in group] + [F.asc("_v")], name="_g")
     sizes = ranked.groupBy(*group).agg(F.min("_g").alias("_start"), F.count(F.lit(1)).alias("_n"))
     pos = {name: F.lit(q) * (F.col("_n") - 1) for name, q in qs.items()}

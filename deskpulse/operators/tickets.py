@@ -22,13 +22,14 @@ def is_resolution_line(svt_title: Column) -> Column:
 def prefer_resolution_rows(rows: DataFrame) -> DataFrame:
     """Per data year keep only resolution-target lines when the year has any, else all.
 
-    The per-year flag is a partial aggregate (one tiny row per year) joined back,
-    so no year is ever gathered into a single task.
+    The per-year flag is a partial aggregate. A data year has four digits, so the
+    flags are at most 10,000 rows and are broadcast: no line moves for this choice,
+    and no year is ever gathered into a single task.
     """
     flagged = rows.withColumn("_res", is_resolution_line(F.col("svt_title")))
     years = flagged.groupBy("data_year").agg(F.max("_res").alias("_year_has_res"))
     return (
-        flagged.join(years, "data_year")
+        flagged.join(F.broadcast(years), "data_year")
         .where(F.col("_res") | ~F.col("_year_has_res"))
         .drop("_res", "_year_has_res")
     )

@@ -9,6 +9,7 @@ from deskpulse.functions import sla as S
 from deskpulse.functions.text import extract_description, normalize_whitespace
 from deskpulse.operators import classify as CL
 from deskpulse.plans.pipeline import pipeline
+from deskpulse.session import run_dir
 from deskpulse.sources import rules as RU
 
 
@@ -31,9 +32,10 @@ def rule_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded rules as rule-sheet rows (compiled regex in the pattern column)."""
-    return spark.createDataFrame(RU.export_rule_sheet(pipeline(spark, data_dir).rule_set.rules),
-                                 RU.EXPORT_SCHEMA)
+    """The loaded rules as rule-sheet rows (compiled regex in the pattern column), also
+    written as a CSV file below the shared folder."""
+    path = f"{run_dir(spark, 'exports')}/rule_sheet_csv"
+    return RU.write_rule_sheet(spark, pipeline(spark, data_dir).rule_set.rules, path)
 
 
 def rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def quality(classified: DataFrame) -> DataFrame:
     return agg.select(
         "total", "others", pct("others").alias("others_pct"), "high", pct("high").alias("high_pct"),
         "low", pct("low").alias("low_pct"),
-        F.coalesce(F.col("others") / F.col("total") > 0.20, F.lit(False)).alias("others_alarm"),
+        F.coalesce(F.try_divide("others", "total") > 0.20, F.lit(False)).alias("others_alarm"),
     )
 
 

@@ -8,6 +8,7 @@ index of what was written, read back from storage.
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,27 +37,24 @@ ENRICHED_COLUMNS = (
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    """Write to a folder that doesn't exist yet; what is there is never replaced."""
+    df.write.parquet(path)
 
 
 def _write_dated(df: DataFrame, path: str, run_date: str) -> None:
-    """Write one run date's rows as the run_date partition, replacing only that date."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn("run_date", F.lit(run_date)).write.mode("overwrite").partitionBy("run_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Add one run's rows under its date. A repeated run of a date is added beside the first."""
+    now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    df.withColumns({"run_date": F.lit(run_date), "run": F.lit(now)}).write.mode("append").partitionBy("run_date", "run").parquet(path)
 
 
 def read_latest_run(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the newest run date of a dated report table."""
+    """The rows of the newest run of the newest date of a dated report table."""
     df = spark.read.parquet(path)
-    newest = df.agg(F.max("run_date").alias("d")).first()["d"]
+    newest = df.agg(F.max(F.struct(F.col("run_date").cast("string"), F.col("run").cast("string"))).alias("r")).first()["r"]
     if newest is None:
         raise FileNotFoundError(f"no run of {path}")
-    return df.where(F.col("run_date") == newest).drop("run_date")
+    same = (F.col("run_date").cast("string") == newest[0]) & (F.col("run").cast("string") == newest[1])
+    return df.where(same).drop("run_date", "run")
 
 
 def _index(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
@@ -71,7 +69,7 @@ def ingest_job(p: TicketPipeline, out_dir: str) -> dict:
 
 
 def enrichment_job(p: TicketPipeline, out_dir: str) -> dict[str, str]:
-    """Enriched tickets partitioned by data year (only the years present are replaced),
+    """Enriched tickets partitioned by data year,
     the year summary and the date-quality counts."""
     spark = p.spark
     obs = Observation("enrichment")
@@ -80,12 +78,7 @@ def enrichment_job(p: TicketPipeline, out_dir: str) -> dict[str, str]:
         F.count_if(F.col("reported_at") > ntz_literal(p.as_of)).alias("future_reported"),
         F.count_if(F.col("resolved_end") < F.col("reported_at")).alias("end_before_start"))
     path = f"{out_dir}/enriched_tickets"
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        enriched.write.mode("overwrite").partitionBy("data_year").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    enriched.write.partitionBy("data_year").parquet(path)
     log.info("enrichment: %s", obs.get)
     stored = spark.read.parquet(path)
     tables = {"enriched_tickets": path,

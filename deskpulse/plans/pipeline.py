@@ -1,8 +1,8 @@
 """The daily ticket pipeline as one lazily built DataFrame graph.
 
 ``TicketPipeline`` wires the operators together over one data folder. Each stage
-is built on first use; the two expensive ones (the rule classification and the
-scored ticket table, which many reports read) are persisted once per pipeline.
+is built on first use; those that many reports read (the rule classification, the
+merged and the scored tickets) are written to the shared folder once per pipeline.
 Every report in ``plans.reports`` is a few lines on top of these stages.
 """
 
@@ -21,6 +21,7 @@ from deskpulse.operators import features as FE
 from deskpulse.operators import risk as RK
 from deskpulse.operators import similarity as SI
 from deskpulse.operators import tickets as TK
+from deskpulse.session import run_dir
 from deskpulse.sources import extract as EX
 from deskpulse.sources import holidays as HO
 from deskpulse.sources import rules as RU
@@ -44,6 +45,20 @@ class TicketPipeline:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a stage to the shared folder and read it back.
+
+        What builds on it starts from files: plans stay short, and a lost executor
+        costs a reread, not the stages before.
+        """
+        path = f"{self._folder}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def _folder(self) -> str:
+        return run_dir(self.spark, "stages")
+
     # -- inputs -------------------------------------------------------------
     @cached_property
     def extract(self) -> DataFrame:
@@ -86,16 +101,15 @@ class TicketPipeline:
 
     @cached_property
     def classified(self) -> DataFrame:
-        df = CL.classify(self.classification_rows, self.rule_set)
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._stored(CL.classify(self.classification_rows, self.rule_set), "classified")
 
     # -- merge, features, history, risk ------------------------------------
     @cached_property
     def merged(self) -> DataFrame:
         """Enriched tickets with their classification and features; read by the history
-        aggregates, the scoring, the knowledge base and the model, so it is persisted."""
+        aggregates, the scoring, the knowledge base and the model, so it is stored."""
         df = FE.merge_classification(self.tickets, self.classified)
-        return FE.dimension_features(FE.time_features(FE.model_fields(df))).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._stored(FE.dimension_features(FE.time_features(FE.model_fields(df))), "merged")
 
     @cached_property
     def training(self) -> DataFrame:
@@ -114,8 +128,7 @@ class TicketPipeline:
         """Merged tickets with the rule-based breach risk, tiers, predicted breach and zombie flag."""
         df = RK.rule_based_risk(self.merged, self.category_history, self.severity_history)
         df = RK.with_predicted_breach(RK.with_tiers(df), self.as_of)
-        df = df.withColumn("is_zombie", RK.zombie_flag(df))
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._stored(df.withColumn("is_zombie", RK.zombie_flag(df)), "scored")
 
     @cached_property
     def open_view(self) -> DataFrame:

@@ -219,7 +219,7 @@ def resolution_histogram(merged: DataFrame) -> DataFrame:
         idx = F.when(F.col("v") < edge(guess), guess - 1).when(
             (F.col("v") >= edge(guess + 1)) & (guess != HIST_BINS - 1), guess + 1).otherwise(guess)
     else:
-        idx = F.lit(0)
+        idx = F.lit(HIST_BINS - 1)  # all values equal the upper edge, which belongs to the last bin
     counts = kept.groupBy((idx + 1).alias("bin")).agg(F.count(F.lit(1)).alias("tickets"))
     bins = merged.sparkSession.range(1, HIST_BINS + 1).select(F.col("id").cast("int").alias("bin"))
     return bins.join(F.broadcast(counts), "bin", "left").select(

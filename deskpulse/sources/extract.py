@@ -64,11 +64,11 @@ def ingest_extract(extract: DataFrame) -> DataFrame:
 
 
 def write_typed_extract(ingested: DataFrame, path: str) -> dict:
-    """Write typed rows partitioned by data year; return the ingest counts."""
+    """Write typed rows partitioned by data year to a new folder; return the ingest counts."""
     obs = Observation("extract_ingest")
     observed = ingested.observe(obs, F.count_if("reported_unreadable").alias("unreadable_reported"),
                                 F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").partitionBy("data_year").parquet(path)
+    observed.write.partitionBy("data_year").parquet(path)
     counts = obs.get
     log.info("typed extract written to %s: %s", path, counts)
     return counts

@@ -22,7 +22,7 @@ MAX_HOLIDAY_ROWS = 100_000
 def _whole_number(raw: Column) -> Column:
     """A decimal number without fractional part ('2025', '2025.0'), else null."""
     n = plain_number(raw)
-    return F.when(n == F.floor(n), n.cast("int"))
+    return F.when(n == F.floor(n), n.try_cast("int"))
 
 
 def holiday_dates(cells: DataFrame, observation: Observation | None = None) -> DataFrame:

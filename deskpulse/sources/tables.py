@@ -43,14 +43,23 @@ SCHEMAS = {
     "extract_files": EXTRACT_FILES_SCHEMA,
 }
 
+REQUIRED = {"holiday_cells": ("holiday_year", "holiday_month", "holiday_day")}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table of a data folder under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one input table of a data folder under its declared schema.
+
+    The declared schema would fill a missing column with nulls; for ``REQUIRED`` ones,
+    without which results are silently wrong, the file itself must have them.
+    """
+    path = table_path(data_dir, name)
+    if name in REQUIRED:
+        require_columns(spark.read.parquet(path), REQUIRED[name], name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def require_columns(df: DataFrame, required: tuple[str, ...], what: str) -> None:

@@ -4,8 +4,8 @@ New extract files in a drop folder are read as a stream (``trigger(availableNow)
 process everything present, then stop). Per-key state lives in Spark's
 checkpointed state store, so a stopped and restarted query neither loses nor
 repeats rows. Each micro-batch upserts the changed keys into a table that is
-partitioned by batch id and written idempotently (a replayed batch overwrites
-its own partition); the current value of a key is its row in the newest batch.
+partitioned by batch id. A replayed batch adds equal rows to its partition, which
+change nothing: the current value of a key is its row in the newest batch.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def read_drops(spark: SparkSession, source: str, files_per_batch: int = 1) -> Da
 
 def _upsert_sink(table: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
     return write
 
 
@@ -83,7 +83,7 @@ def tickets_from_state(state: DataFrame) -> DataFrame:
     any_sheet = state.where(F.col("mode") == "sheet").limit(1).count() > 0
     state = state.where(F.col("mode") == ("sheet" if any_sheet else "reported"))
     years = state.groupBy("data_year").agg(F.max(F.col("latest_res").isNotNull()).alias("_has_res"))
-    chosen = state.join(years, "data_year").withColumn(
+    chosen = state.join(F.broadcast(years), "data_year").withColumn(
         "_t", F.when(F.col("_has_res"), F.col("latest_res")).otherwise(F.col("latest_any")))
     return chosen.where(F.col("_t").isNotNull()).select("data_year", "incident_id", "_t.*")
 
