@@ -137,7 +137,7 @@ def classify(rows: DataFrame, rule_set: RuleSet, text_col: str = "desc_extract")
     unknown_rank = len(rank) + 1
 
     df = rows.withColumn("_text", text).withColumn(
-        "hits", F.filter(_hit_array(F.col("_text"), rule_set.rules), lambda _: F.col("_text") != ""))
+        "hits", F.when(F.col("_text") == "", _hit_array(F.lit(""), [])).otherwise(_hit_array(F.col("_text"), rule_set.rules)))
     primary = F.filter(_category_sums(F.col("hits"), "score"), lambda s: s["score"] > 0)
     df = df.withColumn("_primary", primary)
     fallback = F.filter(_category_sums(_fallback_array(F.col("_text"), rule_set.fallback), "points"),

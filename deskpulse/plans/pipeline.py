@@ -52,7 +52,11 @@ class TicketPipeline:
         costs a reread, not the stages before.
         """
         path = f"{self._folder}/{name}"
-        df.write.parquet(path)
+        # A cached plan keeps its shuffle partitions; a plain write would merge small ones
+        # and run the costly text rules in a few tasks.
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.write.parquet(path)
+        kept.unpersist()
         return self.spark.read.parquet(path)
 
     @cached_property
