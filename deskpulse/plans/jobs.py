@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.dates import ntz_literal
 from deskpulse.operators.ranking import global_rank
 from deskpulse.plans import classification_reports as CR
+from deskpulse.plans import model_reports as MR
 from deskpulse.plans import risk_reports as RR
 from deskpulse.plans import sla_reports as SR
 from deskpulse.plans import suggestion_reports as SG
@@ -112,54 +113,61 @@ def scoring_job(p: TicketPipeline, out_dir: str) -> dict[str, str]:
     """Scored tickets (risk, tier, predicted breach, zombie flag), history and suggestions."""
     tables = {"scored_tickets": f"{out_dir}/scored_tickets", "category_history": f"{out_dir}/category_history",
               "severity_history": f"{out_dir}/severity_history", "suggestions": f"{out_dir}/suggestions"}
-    _write(p.scored, tables["scored_tickets"])
+    _write(p.published, tables["scored_tickets"])
     _write(p.category_history, tables["category_history"])
     _write(p.severity_history, tables["severity_history"])
-    _write(p.similarity.suggestions, tables["suggestions"])
+    _write(p.similarity.for_tickets(p.published), tables["suggestions"])
     log.info("match rate: %s", CR.match_rate(p.merged).first().asDict())
     return tables
 
 
-def master_report(p: TicketPipeline, out_dir: str) -> dict[str, str]:
-    """The ten master-report tables of one run date."""
-    spark, d = p.spark, p.data_dir
-    scored = p.scored
-    from deskpulse.plans.model_reports import model_info_table
+MASTER_TABLES = ("master_data", "open_risk_ranked", "high_risk", "category_summary", "monthly_trend",
+                 "resolution_suggestions", "zombie_tickets", "monthly_health", "data_quality", "model_info")
 
-    reports = {
-        "master_data": scored.drop("hits"),
-        "open_risk_ranked": RR.open_ranked(spark, d),
-        "high_risk": RR.high_risk_ranked(spark, d),
-        "category_summary": RR.category_summary(spark, d),
-        "monthly_trend": SR.monthly_trend(spark, d),
-        "resolution_suggestions": SG.resolution_suggestions(spark, d),
-        "zombie_tickets": RR.zombie_tickets(spark, d),
-        "monthly_health": SR.monthly_health(spark, d),
-        "data_quality": SR.column_missing_profile(spark, d),
-        "model_info": model_info_table(spark, d),
-    }
+
+def master_table(p: TicketPipeline, name: str) -> DataFrame:
+    """One table of the master report. Only ``model_info`` needs the cross-validated model."""
+    spark, d = p.spark, p.data_dir
+    if name == "master_data":
+        return p.published.drop("hits")
+    if name == "open_risk_ranked":
+        return RR.rank_open(p.published.where(F.col("is_open")))
+    if name == "high_risk":
+        return RR.rank_high_risk(p.published)
+    if name == "resolution_suggestions":
+        return p.similarity.for_tickets(p.published)
+    if name == "zombie_tickets":
+        return RR.zombies(p.published)
+    reports = {"category_summary": RR.category_summary, "monthly_trend": SR.monthly_trend,
+               "monthly_health": SR.monthly_health, "data_quality": SR.column_missing_profile,
+               "model_info": MR.model_info_table}
+    return reports[name](spark, d)
+
+
+def master_report(p: TicketPipeline, out_dir: str, names: tuple[str, ...] = MASTER_TABLES) -> dict[str, str]:
+    """The master-report tables of one run date; ``names`` limits them to those needed."""
     run_date = p.as_of.strftime("%Y-%m-%d")
     tables = {}
-    for name, df in reports.items():
+    for name in names:
         tables[name] = f"{out_dir}/master/{name}"
-        _write_dated(df, tables[name], run_date)
+        _write_dated(master_table(p, name), tables[name], run_date)
     return tables
 
 
 def alert_report(p: TicketPipeline, out_dir: str) -> dict[str, str]:
     """The alert report: summary, tier lists, all open ranked, by team, fixes and zombies."""
-    spark, d = p.spark, p.data_dir
-    open_view = p.open_view
+    scored = p.published
+    open_view = scored.where(F.col("is_open"))
     by_risk = [F.desc("breach_risk"), F.asc_nulls_last("incident_id")]
     reports = {
-        "summary": RR.alert_summary(spark, d),
+        "summary": RR.alert_summary_rows(open_view, p.as_of),
         "at_risk": open_view.where(F.col("tier") == "AT RISK").orderBy(*by_risk),
         "already_breached": open_view.where(F.col("tier") == "Already Breached").orderBy(*by_risk),
         "monitor": open_view.where(F.col("tier") == "Monitor").orderBy(*by_risk),
         "all_open_ranked": global_rank(open_view.select(*V.VIEW_COLUMNS), by_risk + [F.asc("data_year")]),
-        "by_team": RR.team_risk_board(spark, d),
-        "suggested_fixes": SG.alert_suggested_fixes(spark, d),
-        "zombies": RR.zombie_tickets(spark, d),
+        "by_team": RR.team_board(open_view),
+        "suggested_fixes": SG.suggested_fixes(open_view, p.similarity.for_tickets(scored)),
+        "zombies": RR.zombies(scored),
     }
     run_date = p.as_of.strftime("%Y-%m-%d")
     tables = {}
@@ -169,18 +177,35 @@ def alert_report(p: TicketPipeline, out_dir: str) -> dict[str, str]:
     return tables
 
 
-def dashboard_views_from(spark: SparkSession, reports_dir: str, filters: dict | None = None,
-                         search: str = "", cap: int = V.ROW_CAP) -> dict[str, DataFrame]:
-    """Rebuild the dashboard's views from published alert tables (newest run date)."""
-    base = f"{reports_dir}/alert"
-    view = read_latest_run(spark, f"{base}/all_open_ranked").drop("rank")
-    filtered = V.search_rows(V.filter_tickets(view, **(filters or {})), search)
-    return {
-        "kpis": V.kpis(filtered),
-        "options": V.option_lists(view),
-        "rows": V.sort_view(filtered, "breach_risk", descending=True).where(F.col("pos") <= cap),
-        "summary": read_latest_run(spark, f"{base}/summary"),
-    }
+DASHBOARD_CHARTS = ("category_summary", "monthly_trend", "model_info")
+
+
+def dashboard_views_from(spark: SparkSession, reports_dir: str, filters: dict | None = None, search: str = "",
+                         cap: int = V.ROW_CAP, charts: tuple[str, ...] = DASHBOARD_CHARTS) -> dict[str, DataFrame]:
+    """Rebuild the dashboard's views from the newest published alert and master tables.
+
+    Ticket lists follow the filters and the search text and show at most ``cap`` rows;
+    counts cover all filtered tickets. ``charts`` names the master tables to show."""
+    def alert(name: str) -> DataFrame:
+        return read_latest_run(spark, f"{reports_dir}/alert/{name}")
+
+    def shown(rows: DataFrame, by: str = "breach_risk") -> DataFrame:
+        return V.sort_view(rows, by, descending=True).where(F.col("pos") <= cap)
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return V.search_rows(V.filter_tickets(rows, **(filters or {})), search)
+
+    view = alert("all_open_ranked").drop("rank")
+    filtered = chosen(view)
+    views = {"kpis": V.kpis(filtered), "options": V.option_lists(view), "rows": shown(filtered)}
+    for tier in ("at_risk", "already_breached", "monitor"):
+        views[tier] = shown(chosen(alert(tier).select(*V.VIEW_COLUMNS)))
+    views["zombies"] = shown(filtered.where(F.col("is_zombie")), by="ticket_age_hours")
+    views |= {name: alert(name) for name in ("summary", "by_team", "suggested_fixes")}
+    master = {name: read_latest_run(spark, f"{reports_dir}/master/{name}") for name in charts}
+    if "category_summary" in master:
+        master["category_summary"] = master["category_summary"].orderBy(F.desc("breach_rate_pct"), "category").limit(15)
+    return views | master
 
 
 def ticket_sla_enrichment_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,12 +243,15 @@ def alert_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_views_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the alert report, read it back and build the dashboard views; returns
-    each view's rows as JSON records with the view name."""
+    """Publish the reports, read them back and build the dashboard views; returns each
+    view's rows as JSON records with the view name. Model facts are left to the master
+    report, whose cross-validation takes far longer than a dashboard refresh may."""
     p = pipeline(spark, data_dir)
     out = run_dir(spark, "dashboard")
     alert_report(p, out)
-    built = dashboard_views_from(spark, out, V.DEMO_FILTER, "")
+    charts = ("category_summary", "monthly_trend")
+    master_report(p, out, charts)
+    built = dashboard_views_from(spark, out, V.DEMO_FILTER, charts=charts)
     parts = [df.select(F.lit(name).alias("view"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
                        .alias("record")) for name, df in built.items()]
     out_df = parts[0]

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from deskpulse import config as C
 from deskpulse.functions import sla as S
 from deskpulse.operators import model as M
-from deskpulse.operators.risk import clip_risk
+from deskpulse.operators.risk import clip_risk, with_tiers
 from deskpulse.operators.tickets import join_on_ticket
 from deskpulse.plans.pipeline import TicketPipeline, pipeline
-from deskpulse.session import run_dir, shared_dir
+from deskpulse.session import run_dir
 
 KEY = ["data_year", "incident_id"]
 
@@ -27,16 +27,25 @@ class ModelStages:
         self.p = p
         self.params = p.config.model
 
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        """Write training rows to the shared folder in files sized by volume, and read them back.
+
+        Boosting runs several jobs per tree. On a small history their cost is that of
+        starting tasks, so few full partitions fit much faster than many near-empty ones.
+        Rows are sorted, because the rows drawn for a tree depend on their order.
+        """
+        path = f"{run_dir(self.p.spark, 'model_data')}/{name}"
+        df.hint("rebalance").sortWithinPartitions(*KEY).write.parquet(path)
+        return self.p.spark.read.parquet(path)
+
     @cached_property
     def encodings(self) -> DataFrame:
         return M.encodings(self.p.training).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def training_set(self) -> DataFrame:
-        """Materialised in the shared checkpoint folder: every model fit and fold reads
-        it many times, and the feature lineage behind it is long."""
-        shared_dir(self.p.spark)
-        return M.training_set(self.p.training, self.p.category_history, self.encodings).checkpoint(eager=True)
+        """Stored, because every model fit and fold reads it many times."""
+        return self._stored(M.training_set(self.p.training, self.p.category_history, self.encodings), "training_set")
 
     @cached_property
     def has_model(self) -> bool:
@@ -44,8 +53,8 @@ class ModelStages:
 
     @cached_property
     def split(self) -> DataFrame:
-        return M.stratified_split(self.training_set, self.params.test_fraction, self.params.seed).checkpoint(
-            eager=True)
+        split = M.stratified_split(self.training_set, self.params.test_fraction, self.params.seed)
+        return self._stored(split, "split")
 
     @cached_property
     def train_part(self) -> DataFrame:
@@ -149,20 +158,22 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double").orderBy(F.desc("importance"), "feature")
 
 
-def model_scores(st: ModelStages) -> DataFrame:
-    """Calibrated breach probability x 100 plus the urgency boost, for every merged ticket.
-    Without a model (too little history) the rule-based risk stands."""
+def score_tickets(st: ModelStages) -> DataFrame:
+    """The scored tickets with the model's risk: calibrated breach probability x 100 plus
+    the urgency boost; risk level and action tier follow it. ``risk_source`` is 'model',
+    or 'rules' where the history is too short for a model and the rule-based risk stands."""
     scored = st.p.scored
     if not st.has_model:
-        return scored.select(*KEY, "breach_risk", "risk_level")
+        return scored.withColumn("risk_source", F.lit("rules"))
     probs = st.calibrated.predict(st.scoring_features.select(*KEY, *M.FEATURES)).select(*KEY, "prob")
-    out = join_on_ticket(scored.select(*KEY, "urgency_boost"), probs, "left")
     risk = clip_risk(F.col("prob") * 100.0 + F.col("urgency_boost"))
-    return out.select(*KEY, risk.alias("breach_risk"), S.risk_level(risk).alias("risk_level"))
+    out = join_on_ticket(scored, probs, "left").withColumns(
+        {"breach_risk": risk, "risk_level": S.risk_level(risk), "risk_source": F.lit("model")})
+    return with_tiers(out.drop("prob"))
 
 
 def model_breach_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_scores(_stages(spark, data_dir))
+    return score_tickets(_stages(spark, data_dir)).select(*KEY, "breach_risk", "risk_level")
 
 
 def persist_and_reload(st: ModelStages, path: str) -> DataFrame:

@@ -138,6 +138,14 @@ class TicketPipeline:
     def open_view(self) -> DataFrame:
         return self.scored.where(F.col("is_open"))
 
+    @cached_property
+    def published(self) -> DataFrame:
+        """Scored tickets as the daily run publishes them: by the breach model, or by the
+        rules where the history is too short to fit one."""
+        from deskpulse.plans.model_reports import score_tickets
+
+        return self._stored(score_tickets(self.model), "published")
+
     @cached_property
     def similarity(self) -> "SuggestionStages":
         return SuggestionStages(self)
@@ -193,4 +201,8 @@ class SuggestionStages:
 
     @cached_property
     def suggestions(self) -> DataFrame:
-        return SI.suggestions(self.top, self.kb, self.p.scored).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.for_tickets(self.p.scored).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def for_tickets(self, scored: DataFrame) -> DataFrame:
+        """Suggestions that carry the breach risk of ``scored``."""
+        return SI.suggestions(self.top, self.kb, scored)

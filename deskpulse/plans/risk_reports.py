@@ -110,17 +110,25 @@ def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_summary_rows(p.open_view, p.as_of)
 
 
-def high_risk_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    high = pipeline(spark, data_dir).scored.where(F.col("breach_risk") >= C.HIGH_RISK)
+def rank_high_risk(scored: DataFrame) -> DataFrame:
+    high = scored.where(F.col("breach_risk") >= C.HIGH_RISK)
     return global_rank(high, _by_risk()).select(
         "rank", "incident_id", "data_year", "breach_risk", "risk_level", "severity", "status", "category", "team")
 
 
-def open_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return global_rank(_open(spark, data_dir), _by_risk()).select(
+def high_risk_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rank_high_risk(pipeline(spark, data_dir).scored)
+
+
+def rank_open(open_view: DataFrame) -> DataFrame:
+    return global_rank(open_view, _by_risk()).select(
         "rank", "incident_id", "data_year", "breach_risk", "tier", "ticket_age_hours", "team", "assignee")
 
 
+def open_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rank_open(_open(spark, data_dir))
+
+
 def top5_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five riskiest AT RISK tickets; the five riskiest open ones when none is at risk."""
     open_view = _open(spark, data_dir)

@@ -20,7 +20,7 @@ def spark():
     )
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="deskpulse-tests-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deskpulse-tests-"))
     yield s
 
 
