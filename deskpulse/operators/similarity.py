@@ -147,14 +147,17 @@ def similar_entries(queries: DataFrame, kb: DataFrame, q_w: DataFrame, k_w: Data
         "data_year", "incident_id", F.col("pos").cast("int"), F.col("note").alias("kb_note"), "cosine", "score")
 
 
-def pruned_candidates(q_w: DataFrame, k_w: DataFrame, vocab: DataFrame, max_df: int) -> DataFrame:
-    """(ticket, entry) pairs that share at least one term whose document frequency is
-    at most ``max_df``: the very common terms, which make the postings join explode,
-    do not generate candidates (their weight, being low-idf, rarely decides a top list)."""
-    rare = vocab.where(F.col("df") <= max_df).select("term")
-    qr = q_w.join(F.broadcast(rare), "term")
-    kr = k_w.join(F.broadcast(rare), "term")
-    return qr.join(kr.select("note", "term"), "term").select("data_year", "incident_id", "note").distinct()
+def champion_candidates(q_w: DataFrame, k_w: DataFrame, kb: DataFrame, per_term: int) -> DataFrame:
+    """(ticket, entry) pairs where the entry is a champion of one of the ticket's terms: among
+    the ``per_term`` entries of its category in which the term weighs most.
+
+    A ticket thus meets at most terms x categories x ``per_term`` entries, however many the
+    knowledge base holds. Categories keep their own champions because a shared category
+    adds to the score."""
+    w = Window.partitionBy("term", "category").orderBy(F.desc("weight"), F.asc("note"))
+    champions = k_w.join(kb.select("note", "category"), "note").withColumn("_r", F.row_number().over(w)).where(
+        F.col("_r") <= per_term)
+    return q_w.join(champions.select("note", "term"), "term").select("data_year", "incident_id", "note").distinct()
 
 
 def suggestions(top: DataFrame, kb: DataFrame, tickets: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def test_weights_have_unit_length(spark):
 
 def test_approximate_scores_are_exact_for_returned_pairs(spark):
     kb, queries, vocab, kw, qw = _frames(spark)
-    cands = SI.pruned_candidates(qw, kw, vocab, max_df=2)
+    cands = SI.champion_candidates(qw, kw, kb, per_term=1)
     approx = _collect(SI.similar_entries(queries, kb, qw, kw, candidates=cands))
     exact = _brute()
     for key, entries in approx.items():
