@@ -160,6 +160,18 @@ def test_recurring_passages(documents):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_recurring_passages_beside_a_looser_variant(documents):
+    rows, n = [], 40
+    for i in range(n):
+        passage = some_words(5000 + i, 50).split()
+        looser = passage.copy()
+        looser[17], looser[33] = "changed", "words"
+        for at, words in ((i, looser), (100 + i, passage), (200 + i, passage)):
+            rows.append((at, " ".join([some_words(6000 + at, 60), *words, some_words(7000 + at, 60)])))
+    got = {(r.doc_id, r.other_id, r.first_word, r.last_word) for r in repeated_passages(documents(rows)).collect()}
+    assert got == {(200 + i, 100 + i, 60, 109) for i in range(n)}
+
+
 def test_archive_derivatives(spark):
     # An invented page with markup that real pages get wrong.
     page = "<html lang=de><head><title>A &amp; B</title></head><body><script>x('<p>')</script><p>Grüße<br>dort <a href='/x?a=1&amp;b'>hin</a><p>2 &lt; 3"
