@@ -4,7 +4,9 @@ Every run of k words of a document is hashed and joined to the positions where
 the license templates have the same run. Matches of one copied passage share the
 same offset between document and template, so they are counted per diagonal;
 neighbouring diagonals (a word added or lost) are merged, and a span is accepted
-when it covers enough of the template's words.
+when its k-grams cover enough of the template's words, so a replaced word costs
+little more than itself. Notices of related licenses differ in a word or two: of
+overlapping spans only the one with most words found stays.
 
 Phrases that must stand word by word are templates of a single k-gram, with k set to
 their length: one vote covers them, and their diagonals are never merged.
@@ -33,15 +35,26 @@ NOTICES = [
     ("apache", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
+for _code, _name in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    NOTICES += [
+        (f"cc-{_code.lower()}", f"This work is licensed under a Creative Commons {_name} 4.0 International License."),
+        (f"cc-{_code.lower()}", f"Licensed under the Creative Commons {_name} 4.0 International License."),
+        (f"cc-{_code.lower()}", f"Licensed under CC {_code} 4.0."),
+        (f"cc-{_code.lower()}", f"Licensed under the CC {_code} 4.0 license."),
+    ]
 
-
-NOTICE_GRAM = 4
+NOTICE_GRAM = 3
 
 
 def _tokens(text: Column) -> Column:
@@ -87,7 +100,7 @@ def license_spans(
     docs: DataFrame, phrases: dict[str, str], notices: list[tuple[str, str]], drift: int = 3, min_cover: float = 0.8
 ) -> DataFrame:
     """Accepted spans of ``docs`` (row key, ``text``): ``label``, ``phrase``, ``first`` and
-    ``last`` word, and ``cover``, the share of the template's k-grams found.
+    ``last`` word, and ``cover``, the share of the template's (or, if longer, the span's) words found in k-grams.
 
     A diagonal is the word at which the template would start. Votes are summed per
     diagonal first; diagonals within ``drift`` of the one before join its span.
@@ -109,13 +122,29 @@ def license_spans(
         .withColumn("span", F.sum("begins").over(along.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*ROW_KEY, *template, "span")
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
+            F.flatten(F.collect_list("places")).alias("places"),
             F.min("first").alias("first"),
             (F.max("last") + F.col("k") - 1).alias("last"),
         )
     )
-    cover = F.col("found") / F.col("grams")
-    return merged.select(*ROW_KEY, "label", "phrase", "first", "last", cover.alias("cover")).where(F.col("cover") >= min_cover)
+    covered = F.flatten(F.transform("places", lambda p: F.sequence(p, p + F.col("k") - 1)))
+    found = F.size(F.array_distinct(covered))
+    # Added words count against a span as missing ones do.
+    cover = found / F.greatest(F.col("grams") + F.col("k") - 1, F.col("last") - F.col("first") + 1)
+    spans = merged.select(*ROW_KEY, F.struct("label", "phrase", "first", "last", found.alias("found"), cover.alias("cover")).alias("span"))
+    each = spans.where(F.col("span.cover") >= min_cover).groupBy(*ROW_KEY).agg(F.collect_list("span").alias("all"))
+
+    def outdone(s: Column) -> Column:
+        return ~s["phrase"] & F.exists(
+            "all",
+            lambda x: ~x["phrase"]
+            & (x["first"] <= s["last"])
+            & (x["last"] >= s["first"])
+            & (F.struct(x["found"], x["cover"]) > F.struct(s["found"], s["cover"])),
+        )
+
+    best = each.select(*ROW_KEY, F.explode(F.filter("all", lambda s: ~outdone(s))).alias("span"))
+    return best.select(*ROW_KEY, "span.label", "span.phrase", "span.first", "span.last", "span.cover")
 
 
 def scan_licenses(

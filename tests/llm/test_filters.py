@@ -78,6 +78,20 @@ def test_licenses(documents):
     assert scan_licenses(documents([])).count() == 0
 
 
+def test_licenses_with_changed_words(documents):
+    cases = {
+        "Licensed under the Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This work is licensed under the Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+        "Licensed under CC BY 4.0.": "cc-by",
+        "This Source Code Form is subject to the conditions of the Mozilla Public License, v. 2.0.": "mpl",
+        "Redistribution and use in source and binary forms, with or without changes, are permitted provided that the following conditions are met": "bsd",
+    }
+    got = {r.doc_id: ",".join(r.labels) for r in scan_licenses(documents(list(cases))).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_decontamination(spark, documents, seed):
     rng = random.Random(seed)
