@@ -23,6 +23,7 @@ import hashlib
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html import unescape
 
@@ -59,6 +60,48 @@ def split_http(payload: bytes) -> tuple[int | None, list[list[str]], bytes]:
     return int(status[0]) if status and status[0].isdigit() else None, fields, body
 
 
+def unchunked(body: bytes) -> bytes:
+    """Body without chunk sizes; as it stands if it has none, up to the break if it is cut off."""
+    at, parts = 0, []
+    while (end := body.find(b"\r\n", at)) >= 0:
+        size = body[at:end].split(b";")[0].strip()
+        if not re.fullmatch(rb"[0-9a-fA-F]+", size):
+            break
+        if not int(size, 16):
+            return b"".join(parts)
+        parts.append(body[end + 2 : end + 2 + int(size, 16)])
+        at = end + 4 + int(size, 16)
+    return b"".join(parts) or body
+
+
+def inflated(body: bytes) -> bytes:
+    """Body without gzip or deflate compression; as it stands if it isn't compressed."""
+    for bits in (47, -15):  # gzip or zlib by their headers, else a bare deflate stream
+        out, rest = [], body
+        try:
+            while rest:
+                stream = zlib.decompressobj(bits)
+                out.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            pass
+        if any(out):
+            return b"".join(out)
+    return body
+
+
+def without_encodings(body: bytes, fields: list[list[str]]) -> bytes:
+    """Body as the page was before the server encoded it for transfer."""
+    for header in ("transfer-encoding", "content-encoding"):
+        named = ",".join(v for n, v in fields if n.lower() == header).lower().split(",")
+        for coding in reversed([x.strip() for x in named]):
+            if coding == "chunked":
+                body = unchunked(body)
+            elif coding in ("gzip", "x-gzip", "deflate"):
+                body = inflated(body)
+    return body
+
+
 def decoded(body: bytes, content_type: str) -> str:
     """Body as text by the charset of its header, else of its first bytes, else UTF-8."""
     named = _CHARSET.search(content_type.encode("latin-1", "replace")) or _CHARSET.search(body[:2048])
@@ -91,8 +134,9 @@ def derive(headers: dict[str, str], payload: bytes) -> list[tuple[str, dict[str,
     status, fields, body = split_http(payload)
     content_type = next((v for n, v in fields if n.lower() == "content-type"), "")
     kind = content_type.split(";")[0].strip().lower()
-    html = kind in ("text/html", "application/xhtml+xml") or not kind and b"<" in body[:1024]
-    text = decoded(body, content_type) if html or kind == "text/plain" else None
+    page = without_encodings(body, fields)
+    html = kind in ("text/html", "application/xhtml+xml") or not kind and b"<" in page[:1024]
+    text = decoded(page, content_type) if html or kind == "text/plain" else None
 
     def record(name: str, media: str, data: bytes, more: dict[str, str]) -> tuple[str, dict[str, str], bytes]:
         kept = {n: source[n.lower()] for n in ("WARC-Target-URI", "WARC-Date") if n.lower() in source}

@@ -1,5 +1,6 @@
 """Toxicity, personal data, near duplicates, recurring passages and archive derivatives."""
 
+import gzip
 import json
 import random
 
@@ -11,7 +12,7 @@ from deskpulse.llm.components import connected_components
 from deskpulse.llm.passages import repeated_passages
 from deskpulse.llm.simhash import fingerprint, fingerprint_links, keep_one_per_group, plan_search, simhash_groups
 from deskpulse.llm.toxicity import fit_toxicity, toxicity_score
-from deskpulse.llm.warc import build_derivatives, digest, from_warc, to_warc
+from deskpulse.llm.warc import build_derivatives, derive, digest, from_warc, to_warc
 
 
 def some_words(seed, n):
@@ -190,3 +191,13 @@ def test_archive_derivatives(spark):
     assert ("conversion", "<urn:uuid:2>") not in by and len(got) == 4
     file = b"".join(to_warc(r.headers, bytes(r.payload)) for r in got)
     assert list(from_warc(file)) == [(r.headers, bytes(r.payload)) for r in got]
+
+
+def test_archive_derivatives_of_a_compressed_response():
+    # An invented page, sent compressed and in two chunks.
+    data = gzip.compress("<html><title>Grüße</title><p>dort".encode())
+    chunks = b"".join(b"%x\r\n%s\r\n" % (len(x), x) for x in (data[:20], data[20:])) + b"0\r\n\r\n"
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n\r\n"
+    for body in (chunks, data):
+        meta, text = derive({"WARC-Record-ID": "<urn:uuid:1>"}, head + body)
+        assert json.loads(meta[2])["title"] == "Grüße" and text[2].decode().endswith("dort")
