@@ -2,7 +2,7 @@
 
 Every ``response`` record of a WARC file yields two records: ``metadata``, which
 lists what the page says about itself (title, language, links, HTTP status and
-headers) as ``application/json``, and ``conversion``, its readable text. Both name
+headers) and all WARC headers of its source as ``application/json``, and ``conversion``, its readable text. Both name
 their source by ``WARC-Refers-To``, keep its target URI and date, record the
 source's digests, and carry digests of their own; the metadata record also names
 the conversion record, so the three can be found from each other.
@@ -152,15 +152,20 @@ def derive(headers: dict[str, str], payload: bytes) -> list[tuple[str, dict[str,
         }
         return name, own, data
 
+    digests = {
+        "WARC-Source-Block-Digest": source.get("warc-block-digest") or digest(payload),
+        "WARC-Source-Payload-Digest": source.get("warc-payload-digest") or digest(body),
+    }
     out = []
     if text is not None:
         plain = (readable_text(text) if html else text).encode("utf-8", "replace")
-        out.append(record("conversion", "text/plain; charset=utf-8", plain, {}))
+        out.append(record("conversion", "text/plain; charset=utf-8", plain, digests))
     facts = {
         "status": status,
         "http_headers": fields,
-        "source_block_digest": source.get("warc-block-digest") or digest(payload),
-        "source_payload_digest": source.get("warc-payload-digest") or digest(body),
+        "warc_headers": headers,
+        "source_block_digest": digests["WARC-Source-Block-Digest"],
+        "source_payload_digest": digests["WARC-Source-Payload-Digest"],
         "conversion": out[0][1]["WARC-Record-ID"] if out else None,
         **(page_facts(text) if html and text is not None else {}),
     }

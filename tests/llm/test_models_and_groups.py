@@ -201,3 +201,10 @@ def test_archive_derivatives_of_a_compressed_response():
     for body in (chunks, data):
         meta, text = derive({"WARC-Record-ID": "<urn:uuid:1>"}, head + body)
         assert json.loads(meta[2])["title"] == "Grüße" and text[2].decode().endswith("dort")
+
+
+def test_archive_derivatives_keep_what_the_source_says():
+    headers = {"WARC-Record-ID": "<urn:uuid:1>", "WARC-IP-Address": "192.0.2.1", "WARC-Block-Digest": "sha1:GIVEN"}
+    meta, text = derive(headers, b"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\n\r\nhello")
+    assert json.loads(meta[2])["warc_headers"] == headers
+    assert text[1]["WARC-Source-Block-Digest"] == "sha1:GIVEN" and text[1]["WARC-Source-Payload-Digest"] == digest(b"hello")
