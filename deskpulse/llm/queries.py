@@ -6,10 +6,13 @@ row per document, except for the archive derivatives (one row per record).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm import (
+    bpe,
     decontamination,
     licenses,
     line_dedup,
@@ -127,3 +130,19 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a weighted mix of sources takes from every document."""
     mixed = mixture.mix_sources(_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token ids of every document and the text they decode to, as counts and digests.
+
+    ``tokenizer`` is a tokenizer file; by default the byte-level one of the folder TOKENIZER_DIR.
+    """
+    vocabulary = bpe.load_vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = _table(spark, data_dir, "documents").select("doc_id", bpe.token_ids(F.col("text"), vocabulary).alias("ids"))
+    text = bpe.token_text(F.col("ids"), vocabulary)
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(text, 256).alias("decoded_sha256"),
+    )
