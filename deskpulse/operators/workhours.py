@@ -65,3 +65,43 @@ def working_hours(start: Column, end: Column, holidays: list[_dt.date]) -> Colum
         .when(end.isNull() | (end <= start), F.lit(0.0))
         .otherwise(span)
     )
+
+
+_HOUR_MICROS = 3_600_000_000
+_DAY_MICROS = C.WORKDAY_HOURS * _HOUR_MICROS
+
+
+def elapsed_working_micros(ts: Column, holidays: list[_dt.date]) -> Column:
+    """F(t) as a whole number of microseconds, so that sums with it stay exact."""
+    days, today = _elapsed_parts(ts, _work_holidays(holidays))
+    return days * F.lit(_DAY_MICROS) + F.round(today * _HOUR_MICROS).cast("long")
+
+
+def working_date(number: Column, holidays: list[_dt.date]) -> Column:
+    """The working day with ``number`` working days before it since the fixed Monday.
+
+    Among weekdays it is found ``k`` places further on, k being the holidays up to it. With
+    the i-th holiday standing at weekday h_i, those are the holidays with h_i - i <= number.
+    """
+    monday = _dt.date.fromisoformat(_MONDAY)
+    at = [divmod((d - monday).days, 7) for d in sorted({d for d in holidays if d.weekday() < 5})]
+    moved = [5 * week + day - i for i, (week, day) in enumerate(at)]
+    passed = F.size(F.filter(F.array(*map(F.lit, moved)), lambda h: h <= number)) if moved else F.lit(0)
+    weekday = number + passed
+    day = F.pmod(weekday, F.lit(5))
+    return F.date_add(F.lit(_MONDAY).cast("date"), ((weekday - day) / 5 * 7 + day).cast("int"))
+
+
+def after_working_hours(start: Column, hours: Column, holidays: list[_dt.date]) -> Column:
+    """The earliest instant at which ``hours`` (above 0) of working time have passed since ``start``.
+
+    The inverse of ``working_hours``. Hours used up as a working day ends give the midnight
+    after it, whatever day that begins. Null when either is null.
+    """
+    total = elapsed_working_micros(start, holidays) + F.round(hours * _HOUR_MICROS).cast("long")
+    rest = F.pmod(total, F.lit(_DAY_MICROS))
+    days = ((total - rest) / _DAY_MICROS).cast("long")
+    # A full day is used up at its end, not at the start of the next working day.
+    day = working_date(days - F.when(rest == 0, F.lit(1)).otherwise(F.lit(0)), holidays).cast("timestamp_ntz")
+    into = F.when(rest == 0, F.lit(24 * _HOUR_MICROS)).otherwise(rest + C.WORKDAY_START_HOUR * _HOUR_MICROS)
+    return F.when(start.isNotNull() & hours.isNotNull(), F.timestamp_add("MICROSECOND", into, day))

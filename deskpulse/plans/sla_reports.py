@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions import sla as S
-from deskpulse.functions.dates import month_key, ntz_literal, parse_reported, parse_serial, parse_text_datetime
+from deskpulse.functions.dates import hours_between, month_key, ntz_literal, parse_reported, parse_serial, parse_text_datetime
 from deskpulse.operators import features as FE
 from deskpulse.operators import tickets as TK
 from deskpulse.operators.quantiles import exact_quantiles
+from deskpulse.operators import backlog as BL
 from deskpulse.operators.tickets import join_on_ticket
+from deskpulse.operators.workhours import after_working_hours
 from deskpulse.plans.pipeline import pipeline
 from deskpulse.sources import extract as EX
 from deskpulse.sources import holidays as HO
@@ -214,6 +216,22 @@ def monthly_health(spark: SparkSession, data_dir: str) -> DataFrame:
                       "s1_count", "s2_count", "s3_count", "s4_count")
 
 
+def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets opened, closed, still open and over their SLA, per calendar day."""
+    p = pipeline(spark, data_dir)
+    return BL.daily_backlog(p.tickets.select("reported_at", "resolved_end"), p.holidays, p.as_of)
+
+
+def predicted_breach_working_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each open ticket uses up its SLA target, nights, weekends and holidays skipped."""
+    p = pipeline(spark, data_dir)
+    t = FE.model_fields(p.tickets.where("status_open"))
+    at = after_working_hours(F.col("reported_at"), F.col("sla_target_hours"), p.holidays)
+    left = S.half_even(hours_between(ntz_literal(p.as_of), F.col("predicted_breach_at")), 1)
+    return t.select(*KEY, at.alias("predicted_breach_at")).withColumn("hours_until_breach", left).withColumn(
+        "past_due", F.coalesce(F.col("hours_until_breach") < 0, F.lit(False)))
+
+
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
