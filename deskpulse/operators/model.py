@@ -1,28 +1,26 @@
 """Breach model: training table, encodings, stratified split, weighted boosted trees,
-isotonic calibration over folds, evaluation and persistence, all with Spark MLlib.
+isotonic calibration over folds, evaluation and persistence.
 
-Training runs where the data is: feature rows stay DataFrames, the tree learner is
-MLlib's distributed GBT, and folds are hash-assigned columns, never driver-side
-copies of the data.
+Training runs where the data is: feature rows stay DataFrames, folds are conditions on a
+row's hash and never copies of the data, and the models of all folds grow together
+(``operators.boosting``).
 """
 
 from __future__ import annotations
 
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse import config as C
+from deskpulse.operators.auc import grouped_auc
+from deskpulse.operators.boosting import BoostedTrees, fit_boosted
 from deskpulse.operators.ranking import global_rank
 
 KEY = ["data_year", "incident_id"]
@@ -119,81 +117,135 @@ def stratified_split(train: DataFrame, test_fraction: float, seed: int) -> DataF
                              .otherwise(F.lit("train"))).drop("_h", "_r")
 
 
-def assemble(df: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(df)
-
-
 def class_weight(train: DataFrame) -> float:
     r = train.agg(F.count_if(F.col("label") == 0).alias("neg"), F.count_if(F.col("label") == 1).alias("pos")).first()
     return (r["neg"] / r["pos"]) if r["pos"] else 1.0
 
 
-def fit_gbt(train: DataFrame, params: C.ModelParams, pos_weight: float | None = None) -> GBTClassificationModel:
-    """Weighted boosted trees; breach rows weigh negatives / positives of ``train``.
+def _row_hash(seed: int) -> Column:
+    return F.xxhash64(F.col("data_year"), F.col("incident_id"), F.lit(seed))
+
+
+def fit_gbt(train: DataFrame, params: C.ModelParams) -> BoostedTrees:
+    """Weighted boosted trees; breach rows weigh negatives / positives of ``train``."""
+    return fit_boosted(train, FEATURES, [F.lit(True)], _row_hash(params.seed), params)
+
+
+def gbt_prob(model: BoostedTrees, df: DataFrame, out: str = "raw_prob") -> DataFrame:
+    return df.withColumn(out, model.probabilities(FEATURES)[0])
 
-    The learner gets only (label, features, weight): a compact frame it caches
-    itself, without the lineage of the feature pipeline behind it."""
-    w = class_weight(train) if pos_weight is None else pos_weight
-    data = assemble(train).select(
-        "label", "features", F.when(F.col("label") == 1, F.lit(w)).otherwise(F.lit(1.0)).alias("_w"))
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", weightCol="_w", maxIter=params.max_iter,
-                        stepSize=params.step_size, maxDepth=params.max_depth,
-                        subsamplingRate=params.subsampling_rate, seed=params.seed)
-    return gbt.fit(data)
 
+def feature_importance(model: BoostedTrees) -> dict[str, float]:
+    """Each feature's share of the loss reduction of all splits."""
+    total = float(model.gain[0].sum())
+    return {f: float(g) / total if total else 1 / len(FEATURES) for f, g in zip(FEATURES, model.gain[0], strict=True)}
 
-def gbt_prob(model: GBTClassificationModel, df: DataFrame, out: str = "raw_prob") -> DataFrame:
-    scored = model.transform(assemble(df))
-    return scored.withColumn(out, vector_to_array(F.col("probability"))[1]).drop(
-        "features", "rawPrediction", "probability", "prediction")
+
+def isotonic_map(cells: list[tuple[float, int, int]]) -> tuple[list[float], list[float]]:
+    """Non-decreasing breach rate by score, from (score, rows, breached), as points to join by lines."""
+    pooled: list[list[float]] = []  # lowest and highest score, rows, breached
+    for score, rows, breached in sorted(cells):
+        pooled.append([score, score, rows, breached])
+        while len(pooled) > 1 and pooled[-2][3] * pooled[-1][2] >= pooled[-1][3] * pooled[-2][2]:
+            _, high, rows, breached = pooled.pop()
+            pooled[-1] = [pooled[-1][0], high, pooled[-1][2] + rows, pooled[-1][3] + breached]
+    points = [(x, breached / rows) for low, high, rows, breached in pooled for x in sorted({low, high})]
+    return [x for x, _ in points] or [0.0], [y for _, y in points] or [0.0]
 
 
 @dataclass
 class CalibratedModel:
-    """Fold models: a boosted model and the isotonic map of its scores to breach rates."""
+    """Fold models: boosted trees and, for each, the isotonic map of its scores to breach rates."""
+
+    trees: BoostedTrees
+    maps: list[tuple[list[float], list[float]]]
+
+    def probability(self) -> Column:
+        """Mean calibrated breach probability of the fold models."""
+        maps = self.maps
+
+        @F.pandas_udf("double")
+        def calibrated(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for scores in batches:
+                table = np.stack(scores.to_list()) if len(scores) else np.zeros((0, len(maps)))
+                yield pd.Series(np.mean([np.interp(table[:, k], *m) for k, m in enumerate(maps)], axis=0))
 
-    pairs: list[tuple[GBTClassificationModel, IsotonicRegressionModel]] = field(default_factory=list)
+        return calibrated(self.trees.probabilities(FEATURES))
 
     def predict(self, df: DataFrame, out: str = "prob") -> DataFrame:
-        cols = []
-        for i, (gbt, iso) in enumerate(self.pairs):
-            df = gbt_prob(gbt, df, out=f"_s{i}")
-            iso.setFeaturesCol(f"_s{i}").setPredictionCol(f"_c{i}")
-            df = iso.transform(df)
-            cols.append(F.col(f"_c{i}"))
-        mean = sum(cols[1:], cols[0]) / len(cols)
-        df = df.withColumn(out, F.least(F.greatest(mean, F.lit(0.0)), F.lit(1.0)))
-        return df.drop(*[f"_s{i}" for i in range(len(self.pairs))], *[f"_c{i}" for i in range(len(self.pairs))])
+        return df.withColumn(out, self.probability())
+
+
+def fold_column(folds: int, seed: int) -> Column:
+    return F.pmod(_row_hash(seed + 1), F.lit(folds))
+
 
+def fit_together(data: DataFrame, params: C.ModelParams, sets: list[tuple[Column, Column]]
+                 ) -> tuple[BoostedTrees, list[tuple[list[float], list[float]]]]:
+    """A boosted model per (rows to fit on, rows to calibrate on), all grown at once, and their maps.
 
-def fold_column(df: DataFrame, folds: int, seed: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("data_year"), F.col("incident_id"), F.lit(seed + 1)), F.lit(folds))
+    Scores are rounded to four digits for calibration, so each map comes from 10,001 sums at most."""
+    trees = fit_boosted(data, FEATURES, [fit for fit, _ in sets], _row_hash(params.seed), params)
+    held = F.array(*[F.coalesce(calibrate, F.lit(False)) for _, calibrate in sets])
+    scored = data.select("label", F.posexplode(F.arrays_zip(trees.probabilities(FEATURES).alias("score"), held.alias("held"))))
+    cells = scored.where("col.held").groupBy(F.col("pos"), F.round("col.score", 4).alias("score")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("label").alias("breached")).collect()
+    found: list[list[tuple[float, int, int]]] = [[] for _ in sets]
+    for c in cells:
+        found[c["pos"]].append((c["score"], c["rows"], c["breached"]))
+    return trees, [isotonic_map(f) for f in found]
+
+
+def calibration_sets(params: C.ModelParams, within: Column) -> list[tuple[Column, Column]]:
+    """Per fold of the rows ``within``: fit on the other folds, calibrate on the fold."""
+    fold = fold_column(params.folds, params.seed)
+    return [(within & (fold != k), within & (fold == k)) for k in range(params.folds)]
 
 
 def fit_calibrated(train: DataFrame, params: C.ModelParams) -> CalibratedModel:
-    """Per fold: boosted trees on the other folds, isotonic map fitted on the fold.
-    Fold fits are independent Spark jobs and run concurrently."""
-    data = train.withColumn("_fold", fold_column(train, params.folds, params.seed)).persist()
+    return CalibratedModel(*fit_together(train, params, calibration_sets(params, F.lit(True))))
+
+
+@dataclass
+class BreachModels:
+    """The uncalibrated model, the calibrated one and, where evaluated, its refits without each fold."""
+
+    base: BoostedTrees
+    calibrated: CalibratedModel
+    refits: list[CalibratedModel]
+
 
-    def one(k: int):
-        fit_part = data.where(F.col("_fold") != k)
-        cal_part = data.where(F.col("_fold") == k)
-        gbt = fit_gbt(fit_part, params)
-        scored = gbt_prob(gbt, cal_part, out="_score")
-        iso = IsotonicRegression(featuresCol="_score", labelCol="label", isotonic=True).fit(scored)
-        return gbt, iso
+def cross_validation_fold(params: C.ModelParams) -> Column:
+    return fold_column(params.folds, params.seed + 100)
 
-    with ThreadPoolExecutor(max_workers=params.folds) as pool:
-        pairs = list(pool.map(one, range(params.folds)))
-    data.unpersist()
-    return CalibratedModel(pairs)
+
+def fit_breach_models(split: DataFrame, params: C.ModelParams, evaluate: bool) -> BreachModels:
+    """All models of a run, grown together: on the rows of part 'train', and for evaluation
+    the calibrated model again on all rows but one cross-validation fold, for each fold."""
+    train, n = F.col("part") == "train", params.folds
+    sets = [(train, F.lit(False)), *calibration_sets(params, train)]
+    if evaluate:
+        for c in range(n):
+            sets += calibration_sets(params, cross_validation_fold(params) != c)
+    trees, maps = fit_together(split, params, sets)
+    groups = [CalibratedModel(trees.only(list(range(i, i + n))), maps[i : i + n]) for i in range(1, len(sets), n)]
+    return BreachModels(trees.only([0]), groups[0], groups[1:])
 
 
 def auc(df: DataFrame, score: str) -> float:
-    if df.select("label").distinct().count() < 2:
-        return 0.0
-    ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="label", metricName="areaUnderROC")
-    return float(ev.evaluate(df))
+    """Area under the ROC curve; 0 where only one label occurs."""
+    found = grouped_auc(df, [], score).first()
+    return float(found["auc"] or 0.0) if found else 0.0
+
+
+def cross_validated_auc(data: DataFrame, refits: list[CalibratedModel], params: C.ModelParams) -> tuple[float, float]:
+    """Mean and population std of the AUC on each fold by the model that didn't see it."""
+    cv = cross_validation_fold(params).alias("_cv")
+    scores = F.array(*[m.probability() for m in refits])
+    scored = data.select("label", cv, scores.alias("_all")).select("label", "_cv", F.get("_all", F.col("_cv").cast("int")).alias("_prob"))
+    found = [r["auc"] or 0.0 for r in grouped_auc(scored, ["_cv"], "_prob").collect()]
+    mean = sum(found) / len(found)
+    return mean, math.sqrt(sum((s - mean) ** 2 for s in found) / len(found))
 
 
 def class_report(df: DataFrame, score: str, threshold: float = 0.5) -> dict[str, float]:
@@ -211,41 +263,37 @@ def class_report(df: DataFrame, score: str, threshold: float = 0.5) -> dict[str,
     return out
 
 
-def cross_validated_auc(data: DataFrame, params: C.ModelParams) -> tuple[float, float]:
-    """Mean and population std of hold-out AUC over folds of ``data``, refitting the
-    calibrated model on the other folds each time."""
-    folded = data.withColumn("_cv", fold_column(data, params.folds, params.seed + 100)).persist()
+def _tree_rows(name: str, trees: BoostedTrees) -> list[tuple]:
+    return [(name, m, t, trees.feature[t, m].tolist(), trees.cut[t, m].tolist(), trees.leaf[t, m].tolist())
+            for m in range(len(trees.start)) for t in range(len(trees.leaf))]
 
-    def one(k: int) -> float:
-        model = fit_calibrated(folded.where(F.col("_cv") != k).drop("_cv"), params)
-        return auc(model.predict(folded.where(F.col("_cv") == k).drop("_cv")), "prob")
 
-    # Each refit is an independent set of Spark jobs: run the folds concurrently.
-    with ThreadPoolExecutor(max_workers=params.folds) as pool:
-        scores = list(pool.map(one, range(params.folds)))
-    folded.unpersist()
-    mean = sum(scores) / len(scores)
-    return mean, math.sqrt(sum((s - mean) ** 2 for s in scores) / len(scores))
+_TREES = "name string, model int, tree int, feature array<int>, cut array<int>, leaf array<double>"
 
 
-def save_model(model: CalibratedModel, base: GBTClassificationModel, path: str, enc: DataFrame,
+def save_model(model: CalibratedModel, base: BoostedTrees, path: str, enc: DataFrame,
                history: DataFrame, meta: dict) -> None:
     """Store the fold models, the base model, encodings, category history and metrics together."""
-    for i, (gbt, iso) in enumerate(model.pairs):
-        PipelineModel(stages=[gbt, iso]).write().save(f"{path}/fold_{i}")
-    base.write().save(f"{path}/base")
+    spark = enc.sparkSession
+    rows = _tree_rows("base", base) + _tree_rows("folds", model.trees)
+    spark.createDataFrame(rows, _TREES).coalesce(1).write.parquet(f"{path}/trees")
     enc.write.parquet(f"{path}/encodings")
     history.write.parquet(f"{path}/category_history")
-    spark = enc.sparkSession
-    spark.createDataFrame([(json.dumps({**meta, "features": FEATURES, "folds": len(model.pairs)}),)],
-                          "meta string").write.json(f"{path}/meta")
+    shape = {name: {"start": t.start.tolist(), "gain": t.gain.tolist()} for name, t in (("base", base), ("folds", model.trees))}
+    text = json.dumps({**meta, "features": FEATURES, "edges": [e.tolist() for e in base.edges], "maps": model.maps, "models": shape})
+    spark.createDataFrame([(text,)], "meta string").write.json(f"{path}/meta")
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[CalibratedModel, DataFrame, DataFrame, dict]:
+def load_model(spark: SparkSession, path: str) -> tuple[CalibratedModel, BoostedTrees, DataFrame, DataFrame, dict]:
+    """The calibrated and the base model, encodings, category history and metrics of a stored model."""
     meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-    pairs = []
-    for i in range(meta["folds"]):
-        stages = PipelineModel.load(f"{path}/fold_{i}").stages
-        pairs.append((stages[0], stages[1]))
-    return (CalibratedModel(pairs), spark.read.parquet(f"{path}/encodings"),
-            spark.read.parquet(f"{path}/category_history"), meta)
+    edges, maps, shape = meta.pop("edges"), meta.pop("maps"), meta.pop("models")
+    stored = spark.read.schema(_TREES).parquet(f"{path}/trees").orderBy("tree", "model").collect()
+
+    def restored(name: str) -> BoostedTrees:
+        rows, start = [r for r in stored if r["name"] == name], np.array(shape[name]["start"])
+        parts = [np.array([r[c] for r in rows]).reshape(-1, len(start), len(rows[0][c])) for c in ("feature", "cut", "leaf")]
+        return BoostedTrees([np.array(e) for e in edges], start, *parts, np.array(shape[name]["gain"]))
+
+    return (CalibratedModel(restored("folds"), [tuple(m) for m in maps]), restored("base"),
+            spark.read.parquet(f"{path}/encodings"), spark.read.parquet(f"{path}/category_history"), meta)

@@ -26,6 +26,7 @@ class ModelStages:
     def __init__(self, p: TicketPipeline):
         self.p = p
         self.params = p.config.model
+        self._models: M.BreachModels | None = None
 
     def _stored(self, df: DataFrame, name: str) -> DataFrame:
         """Write training rows to the shared folder in files sized by volume, and read them back.
@@ -68,16 +69,22 @@ class ModelStages:
     def class_weight(self) -> float:
         return M.class_weight(self.train_part)
 
-    @cached_property
-    def base_model(self):
-        t = time.time()
-        model = M.fit_gbt(self.train_part, self.params, self.class_weight)
-        self.train_seconds = time.time() - t
-        return model
+    def models(self, evaluate: bool = False) -> M.BreachModels:
+        """The fitted models. The refits that only evaluation needs are grown with the others
+        where none is fitted yet; a report that evaluates should therefore ask first."""
+        if self._models is None or (evaluate and not self._models.refits):
+            t = time.time()
+            self._models = M.fit_breach_models(self.split, self.params, evaluate)
+            self.train_seconds = time.time() - t
+        return self._models
 
-    @cached_property
+    @property
+    def base_model(self) -> M.BoostedTrees:
+        return self.models().base
+
+    @property
     def calibrated(self) -> M.CalibratedModel:
-        return M.fit_calibrated(self.train_part, self.params)
+        return self.models().calibrated
 
     @cached_property
     def test_scored(self) -> DataFrame:
@@ -85,10 +92,11 @@ class ModelStages:
 
     @cached_property
     def metrics(self) -> dict[str, float]:
+        refits = self.models(evaluate=True).refits
         test = self.test_scored
         auc = M.auc(test, "prob")
         single_label = test.select("label").distinct().count() < 2
-        cv_mean, cv_std = (0.0, 0.0) if single_label else M.cross_validated_auc(self.training_set, self.params)
+        cv_mean, cv_std = (0.0, 0.0) if single_label else M.cross_validated_auc(self.split, refits, self.params)
         out = {"auc": auc, "cv_auc_mean": cv_mean, "cv_auc_std": cv_std}
         out.update(M.class_report(test, "prob"))
         out["train_rows"] = float(self.train_part.count())
@@ -153,9 +161,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _stages(spark, data_dir)
     if not st.has_model:
         return spark.createDataFrame([], "feature string, importance double")
-    imp = st.base_model.featureImportances.toArray()
-    rows = [(f, float(imp[i])) for i, f in enumerate(M.FEATURES)]
-    return spark.createDataFrame(rows, "feature string, importance double").orderBy(F.desc("importance"), "feature")
+    return spark.createDataFrame(list(M.feature_importance(st.base_model).items()), "feature string, importance double").orderBy(F.desc("importance"), "feature")
 
 
 def score_tickets(st: ModelStages) -> DataFrame:
@@ -182,9 +188,9 @@ def persist_and_reload(st: ModelStages, path: str) -> DataFrame:
     feats = st.scoring_features.select(*KEY, *M.FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     saved = st.calibrated.predict(feats).select(*KEY, F.col("prob").alias("prob_saved"))
     meta = {"auc": round(M.auc(st.test_scored, "prob"), 3), "class_weight": round(st.class_weight, 2),
-            "trained_at": time.strftime("%Y-%m-%dT%H:%M:%S")}
+            "trained_at": time.strftime("%Y-%m-%dT%H:%M:%S"), "train_seconds": round(st.train_seconds, 1)}
     M.save_model(st.calibrated, st.base_model, path, st.encodings, st.p.category_history, meta)
-    loaded_model, _, _, _ = M.load_model(spark, path)
+    loaded_model, *_ = M.load_model(spark, path)
     loaded = loaded_model.predict(feats).select(*KEY, F.col("prob").alias("prob_loaded"))
     return join_on_ticket(saved, loaded)
 

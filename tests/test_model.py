@@ -5,10 +5,13 @@ the test quick; the shipped parameters are those of config.ModelParams."""
 import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from deskpulse import config as C
 from deskpulse.operators import model as M
+from deskpulse.operators.auc import grouped_auc
 
 FAST = C.ModelParams(max_iter=15, folds=3)
 
@@ -64,8 +67,47 @@ def test_calibrated_model_learns_and_round_trips(spark, tmp_path):
                                  "p75_hours double, p90_hours double, tickets long")
     path = str(tmp_path / "model")
     M.save_model(cal, base, path, enc, hist, {"auc": 0.9})
-    loaded, enc2, hist2, meta = M.load_model(spark, path)
+    loaded, base2, enc2, hist2, meta = M.load_model(spark, path)
     again = loaded.predict(test)
     a = {r["incident_id"]: r["prob"] for r in scored.collect()}
     b = {r["incident_id"]: r["prob"] for r in again.collect()}
+    raw = [r["raw_prob"] for m in (base, base2) for r in M.gbt_prob(m, test).orderBy("incident_id").collect()]
+    assert raw[: len(raw) // 2] == raw[len(raw) // 2 :]
     assert a == b and meta["auc"] == 0.9 and enc2.count() == 1 and hist2.count() == 1
+
+
+def test_models_grown_together_equal_models_grown_alone(spark):
+    data = _planted(spark, 400)
+    sets = M.calibration_sets(FAST, F.lit(True))
+    together, maps = M.fit_together(data, FAST, sets)
+    for k, one in enumerate(sets):
+        alone, its_map = M.fit_together(data, FAST, [one])
+        assert np.allclose(together.leaf[:, k], alone.leaf[:, 0]) and (together.cut[:, k] == alone.cut[:, 0]).all()
+        assert np.allclose(maps[k], its_map[0])
+
+
+def test_evaluation_covers_all_folds(spark):
+    split = M.stratified_split(_planted(spark), 0.2, 42)
+    models = M.fit_breach_models(split, FAST, evaluate=True)
+    assert len(models.refits) == FAST.folds
+    mean, std = M.cross_validated_auc(split, models.refits, FAST)
+    assert 0.75 < mean <= 1 and 0 <= std < 0.2
+
+
+def test_isotonic_map_is_the_closest_rising_one():
+    cells = [(0.1, 4, 1), (0.2, 4, 3), (0.3, 2, 0), (0.5, 1, 1), (0.5, 3, 3), (0.9, 5, 5)]
+    x, y = M.isotonic_map(cells)
+    assert x == [0.1, 0.2, 0.3, 0.5, 0.9] and y == [0.25, 0.5, 0.5, 1.0, 1.0]
+    assert M.isotonic_map([]) == ([0.0], [0.0])
+
+
+@pytest.mark.parametrize("groups", [1, 3])
+def test_auc_counts_pairs_in_order(spark, groups):
+    rnd = random.Random(groups)
+    rows = [(rnd.choice([None, *range(groups - 1)]) if groups > 1 else 0, rnd.randint(0, 20) / 20, rnd.randint(0, 1)) for _ in range(300)]
+    rows.append((77, 0.5, 1))
+    found = {r["g"]: r["auc"] for r in grouped_auc(spark.createDataFrame(rows, "g int, score double, label int"), ["g"], "score").collect()}
+    for g in {r[0] for r in rows}:
+        pos, neg = ([s for k, s, y in rows if k == g and y == label] for label in (1, 0))
+        pairs = [(p > n) + (p == n) / 2 for p in pos for n in neg]
+        assert found[g] == (pytest.approx(sum(pairs) / len(pairs)) if pairs else None)
