@@ -95,3 +95,8 @@ class RunConfig:
 
     as_of: _dt.datetime = DEFAULT_AS_OF
     model: ModelParams = field(default_factory=ModelParams)
+
+# Drift check of the breach model: tickets reported from this day on test a model fitted on
+# those resolved before it; below this AUC the model needs retraining.
+DRIFT_FROM = _dt.datetime(2025, 7, 1)
+RETRAIN_BELOW_AUC = 0.65

@@ -37,13 +37,13 @@ def daily_backlog(tickets: DataFrame, holidays: list[_dt.date], as_of: _dt.datet
     used_up = elapsed_working_micros(F.col("reported_at"), holidays) + limit
     late = working_date(F.floor(used_up / (C.WORKDAY_HOURS * _MICROS)), holidays)
     stays = last.isNull() | (first < last)
-    breaches = last.isNull() | (late < last)
+    breaches = last.isNull() | (F.col("late") < last)
     changes = F.array(
         _change(first, opened=F.lit(1), open_at_end=stays),
         _change(last, closed=F.lit(1), open_at_end=-stays.cast("int"), breached_at_end=-breaches.cast("int")),
-        _change(late, breached_at_end=breaches),
+        _change(F.col("late"), breached_at_end=breaches),
     )
-    known = tickets.where("reported_at is not null")
+    known = tickets.where("reported_at is not null").withColumn("late", late)
     daily = known.select(F.explode(changes).alias("c")).select("c.*").where("day is not null").groupBy("day").agg(
         *[F.sum(c).alias(c) for c in COUNTS])
     until = F.date_sub(F.lit(as_of.date()), 1)

@@ -8,6 +8,8 @@ hits: classification needs no join and no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def rule_text(desc_extract: Column) -> Column:
     return F.lower(F.substring(F.coalesce(desc_extract, F.lit("")), 1, C.MAX_RULE_TEXT))
 
 
-def _matches(text: Column, regex: str) -> Column:
+def pattern_matches(text: Column, regex: str) -> Column:
     return text.rlike(REGEX_FLAGS + regex)
 
 
@@ -69,7 +71,7 @@ def _gated(text: Column, folded: Column, rule: Rule) -> Column:
     """The rule's regex, behind its word pre-test when it has one (``contains`` is far
     cheaper than a case-insensitive Unicode regex scan and rejects most texts)."""
     if not rule.gate:
-        return _matches(text, rule.regex)
+        return pattern_matches(text, rule.regex)
     pretest = None
     for words in rule.gate:
         alt = None
@@ -77,7 +79,7 @@ def _gated(text: Column, folded: Column, rule: Rule) -> Column:
             c = folded.contains(w)
             alt = c if alt is None else alt & c
         pretest = alt if pretest is None else pretest | alt
-    return pretest & _matches(text, rule.regex)
+    return pretest & pattern_matches(text, rule.regex)
 
 
 def _hit_array(text: Column, rules: list[Rule]) -> Column:
@@ -100,13 +102,13 @@ def _fallback_array(text: Column, fallback: list[PatternLabel]) -> Column:
     if not fallback:
         return F.array().cast("array<struct<category:string,points:int>>")
     return F.filter(F.array(*[
-        F.when(_matches(text, f.regex), F.struct(F.lit(f.label).alias("category"),
+        F.when(pattern_matches(text, f.regex), F.struct(F.lit(f.label).alias("category"),
                                                   F.lit(f.points).alias("points")))
         for f in fallback
     ]), lambda h: h.isNotNull())
 
 
-def _category_sums(hits: Column, weight: str) -> Column:
+def category_sums(hits: Column, weight: str) -> Column:
     """Per distinct category (first-appearance order): the sum of the hit weights."""
     cats = F.array_distinct(F.transform(hits, lambda h: h["category"]))
     return F.transform(cats, lambda c: F.struct(
@@ -119,7 +121,7 @@ def _category_sums(hits: Column, weight: str) -> Column:
 def _lexicon_labels(text: Column, lexicon: list[PatternLabel]) -> Column:
     if not lexicon:
         return F.array().cast("array<string>")
-    return F.filter(F.array(*[F.when(_matches(text, x.regex), F.lit(x.label)) for x in lexicon]),
+    return F.filter(F.array(*[F.when(pattern_matches(text, x.regex), F.lit(x.label)) for x in lexicon]),
                     lambda v: v.isNotNull())
 
 
@@ -128,19 +130,30 @@ def _cap_tokens(s: Column, n: int) -> Column:
     return F.when(F.size(tokens) > n, F.array_join(F.slice(tokens, 1, n), " ")).otherwise(s)
 
 
+def tie_ranking(rule_set: RuleSet) -> Callable[[Column], Column]:
+    """Maps a (category, score) to a struct that sorts the winner first: highest score,
+    then the category's place in the tie-break order, then its name."""
+    rank = rule_set.tie_rank()
+    known = F.create_map(*[x for c, i in rank.items() for x in (F.lit(c), F.lit(i))]) if rank else None
+    unknown = F.lit(len(rank) + 1)
+
+    def entry(s: Column) -> Column:
+        place = unknown if known is None else F.coalesce(F.try_element_at(known, s["category"]), unknown)
+        return F.struct((-s["score"]).alias("neg"), place.alias("rnk"), s["category"].alias("category"),
+                        s["score"].alias("score"))
+
+    return entry
+
+
 def classify(rows: DataFrame, rule_set: RuleSet, text_col: str = "desc_extract") -> DataFrame:
     """Add rule hits, category scores, the picked category with confidence,
     the top-three debug string and the reason to classification rows."""
     text = rule_text(F.col(text_col))
-    rank = rule_set.tie_rank()
-    rank_map = F.create_map(*[x for c, i in rank.items() for x in (F.lit(c), F.lit(i))]) if rank else None
-    unknown_rank = len(rank) + 1
-
     df = rows.withColumn("_text", text).withColumn(
         "hits", F.when(F.col("_text") == "", _hit_array(F.lit(""), [])).otherwise(_hit_array(F.col("_text"), rule_set.rules)))
-    primary = F.filter(_category_sums(F.col("hits"), "score"), lambda s: s["score"] > 0)
+    primary = F.filter(category_sums(F.col("hits"), "score"), lambda s: s["score"] > 0)
     df = df.withColumn("_primary", primary)
-    fallback = F.filter(_category_sums(_fallback_array(F.col("_text"), rule_set.fallback), "points"),
+    fallback = F.filter(category_sums(_fallback_array(F.col("_text"), rule_set.fallback), "points"),
                         lambda s: s["score"] > 0)
     df = df.withColumns({
         "from_fallback": F.size("_primary") == 0,
@@ -148,13 +161,7 @@ def classify(rows: DataFrame, rule_set: RuleSet, text_col: str = "desc_extract")
         .when(F.size("_primary") > 0, F.col("_primary")).otherwise(fallback),
     })
 
-    def ranked_entry(s: Column) -> Column:
-        r = F.coalesce(F.try_element_at(rank_map, s["category"]), F.lit(unknown_rank)) if rank_map is not None \
-            else F.lit(unknown_rank)
-        return F.struct((-s["score"]).alias("neg"), r.alias("rnk"), s["category"].alias("category"),
-                        s["score"].alias("score"))
-
-    df = df.withColumn("_ranked", F.array_sort(F.transform("scores", ranked_entry)))
+    df = df.withColumn("_ranked", F.array_sort(F.transform("scores", tie_ranking(rule_set))))
     winner = F.try_element_at(F.col("_ranked"), F.lit(1))
     df = df.withColumns({
         "category": F.when(F.size("_ranked") > 0, winner["category"]).otherwise(F.lit(OTHERS)),

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse import config as C
@@ -35,16 +35,14 @@ ENCODED_FIELDS = (("category", "category", "Unknown", "category_enc"),
 
 def encodings(train: DataFrame) -> DataFrame:
     """(field, value, code): per field the distinct training values in code-point order,
-    code = position from 0. Cardinality is that of a dimension, so one window per field
-    holds only distinct values."""
-    parts = [train.select(F.lit(f).alias("field"), F.coalesce(F.col(c), F.lit(d)).alias("value"))
-             for f, c, d, _ in ENCODED_FIELDS]
-    vals = parts[0]
-    for part in parts[1:]:
-        vals = vals.unionByName(part)
-    vals = vals.distinct()
-    w = Window.partitionBy("field").orderBy("value")
-    return vals.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    code = position from 0. Values are numbered over many partitions, as free-text fields
+    may take any number of them."""
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.coalesce(F.col(c), F.lit(d)).alias("value"))
+                       for f, c, d, _ in ENCODED_FIELDS])
+    values = train.select(F.explode(fields).alias("v")).select("v.*").distinct()
+    ranked = global_rank(values, [F.asc("field"), F.asc("value")], name="_rank")
+    first = ranked.groupBy("field").agg(F.min("_rank").alias("_first"))
+    return ranked.join(first, "field").select("field", "value", (F.col("_rank") - F.col("_first")).cast("int").alias("code"))
 
 
 def apply_encodings(df: DataFrame, enc: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def apply_encodings(df: DataFrame, enc: DataFrame) -> DataFrame:
     for f, c, d, out in ENCODED_FIELDS:
         codes = enc.where(F.col("field") == f).select(F.col("value").alias(f"_v_{f}"), F.col("code").alias(out))
         df = df.withColumn(f"_v_{f}", F.coalesce(F.col(c), F.lit(d))).join(
-            F.broadcast(codes), f"_v_{f}", "left").withColumn(out, F.coalesce(F.col(out), F.lit(0))).drop(f"_v_{f}")
+            codes, f"_v_{f}", "left").withColumn(out, F.coalesce(F.col(out), F.lit(0))).drop(f"_v_{f}")
     return df
 
 
@@ -82,6 +80,16 @@ def feature_table(merged: DataFrame, history: DataFrame, enc: DataFrame) -> Data
     return apply_encodings(df, enc)
 
 
+def fill_with_medians(df: DataFrame, known: DataFrame) -> DataFrame:
+    """``df`` with null features replaced by the exact median of that feature over ``known``.
+
+    Every feature takes few distinct values (flags, calendar parts, codes, per-category
+    statistics), so Spark's exact median keeps a small value-count map."""
+    medians = known.agg(*[F.median(c).alias(c) for c in FEATURES]).first().asDict()
+    fill = {c: v for c, v in medians.items() if v is not None}
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)).cast("double") for c, v in fill.items()})
+
+
 def training_set(merged_train: DataFrame, history: DataFrame, enc: DataFrame) -> DataFrame:
     """Labelled closed tickets with the twenty features; rows with a null feature are
     dropped; empty when fewer than MIN_TRAINING_ROWS remain."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from deskpulse import config as C
 from deskpulse.functions import sla as S
+from deskpulse.functions.bind import bound
 from deskpulse.functions.text import strip_blank
 from deskpulse.operators.tickets import join_on_ticket
 
@@ -56,11 +57,15 @@ def terms(text: Column, stop_words: list[str]) -> Column:
     if stop_words:
         stop = F.array(*[F.lit(w) for w in stop_words])
         tokens = F.filter(tokens, lambda t: ~F.array_contains(stop, t))
-    n = F.size(tokens)
-    bigrams = F.when(n >= 2, F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.concat(
-        F.try_element_at(tokens, i), F.lit(" "), F.try_element_at(tokens, i + 1)))).otherwise(
-        F.array().cast("array<string>"))
-    return F.concat(tokens, bigrams)
+
+    def with_pairs(words: Column) -> Column:
+        n = F.size(words)
+        pairs = F.when(n >= 2, F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.concat(
+            F.try_element_at(words, i), F.lit(" "), F.try_element_at(words, i + 1)))).otherwise(
+            F.array().cast("array<string>"))
+        return F.concat(words, pairs)
+
+    return bound(tokens, with_pairs)
 
 
 def term_counts(docs: DataFrame, doc_key: list[str], text: str, stop_words: list[str]) -> DataFrame:

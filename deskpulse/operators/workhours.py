@@ -21,6 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from deskpulse import config as C
+from deskpulse.functions.bind import bound
 
 # A Monday: day numbers count from here so that weekday = day number mod 7.
 _MONDAY = "1970-01-05"
@@ -86,10 +87,13 @@ def working_date(number: Column, holidays: list[_dt.date]) -> Column:
     monday = _dt.date.fromisoformat(_MONDAY)
     at = [divmod((d - monday).days, 7) for d in sorted({d for d in holidays if d.weekday() < 5})]
     moved = [5 * week + day - i for i, (week, day) in enumerate(at)]
-    passed = F.size(F.filter(F.array(*map(F.lit, moved)), lambda h: h <= number)) if moved else F.lit(0)
-    weekday = number + passed
-    day = F.pmod(weekday, F.lit(5))
-    return F.date_add(F.lit(_MONDAY).cast("date"), ((weekday - day) / 5 * 7 + day).cast("int"))
+    passed = F.array(*map(F.lit, moved)) if moved else F.array().cast("array<int>")
+
+    def dated(weekday: Column) -> Column:
+        day = F.pmod(weekday, F.lit(5))
+        return F.date_add(F.lit(_MONDAY).cast("date"), ((weekday - day) / 5 * 7 + day).cast("int"))
+
+    return bound(number, lambda n: bound(n + F.size(F.filter(passed, lambda h: h <= n)), dated))
 
 
 def after_working_hours(start: Column, hours: Column, holidays: list[_dt.date]) -> Column:
@@ -98,10 +102,13 @@ def after_working_hours(start: Column, hours: Column, holidays: list[_dt.date])
     The inverse of ``working_hours``. Hours used up as a working day ends give the midnight
     after it, whatever day that begins. Null when either is null.
     """
+    def moment(total: Column) -> Column:
+        rest = F.pmod(total, F.lit(_DAY_MICROS))
+        days = ((total - rest) / _DAY_MICROS).cast("long")
+        # A full day is used up at its end, not at the start of the next working day.
+        day = working_date(days - F.when(rest == 0, F.lit(1)).otherwise(F.lit(0)), holidays).cast("timestamp_ntz")
+        into = F.when(rest == 0, F.lit(24 * _HOUR_MICROS)).otherwise(rest + C.WORKDAY_START_HOUR * _HOUR_MICROS)
+        return F.timestamp_add("MICROSECOND", into, day)
+
     total = elapsed_working_micros(start, holidays) + F.round(hours * _HOUR_MICROS).cast("long")
-    rest = F.pmod(total, F.lit(_DAY_MICROS))
-    days = ((total - rest) / _DAY_MICROS).cast("long")
-    # A full day is used up at its end, not at the start of the next working day.
-    day = working_date(days - F.when(rest == 0, F.lit(1)).otherwise(F.lit(0)), holidays).cast("timestamp_ntz")
-    into = F.when(rest == 0, F.lit(24 * _HOUR_MICROS)).otherwise(rest + C.WORKDAY_START_HOUR * _HOUR_MICROS)
-    return F.when(start.isNotNull() & hours.isNotNull(), F.timestamp_add("MICROSECOND", into, day))
+    return F.when(start.isNotNull() & hours.isNotNull(), bound(total, moment))

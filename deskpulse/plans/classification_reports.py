@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions import sla as S
 from deskpulse.functions.text import extract_description, normalize_whitespace
 from deskpulse.operators import classify as CL
+from deskpulse.operators import rule_coverage as RC
 from deskpulse.plans.pipeline import pipeline
 from deskpulse.session import run_dir
 from deskpulse.sources import rules as RU
@@ -98,3 +99,15 @@ def match_rate(merged: DataFrame) -> DataFrame:
 def merge_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets, tickets with a classification, and their ratio."""
     return match_rate(pipeline(spark, data_dir).merged)
+
+
+def classification_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule, the rows it hits and those whose category hangs on it: rules to retire."""
+    p = pipeline(spark, data_dir)
+    return RC.rule_coverage(p.classified, p.rule_set)
+
+
+def new_rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common phrases of tickets that no rule could place: material for new rules."""
+    p = pipeline(spark, data_dir)
+    return RC.rule_candidates(p.classified, p.stop_words)

@@ -8,12 +8,13 @@ index of what was written, read back from storage.
 
 from __future__ import annotations
 
-import datetime as _dt
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse import config as C
+from deskpulse.functions import sla as S
 from deskpulse.functions.dates import ntz_literal
 from deskpulse.operators.ranking import global_rank
 from deskpulse.plans import classification_reports as CR
@@ -26,6 +27,7 @@ from deskpulse.plans.pipeline import TicketPipeline, pipeline
 from deskpulse.session import run_dir
 from deskpulse.sources import extract as EX
 from deskpulse.sources import rules as RU
+from deskpulse.sources.runs import append_run, newest_run, run_name
 
 log = logging.getLogger(__name__)
 
@@ -37,15 +39,9 @@ ENRICHED_COLUMNS = (
 )
 
 
-def _write(df: DataFrame, path: str) -> None:
-    """Write to a folder that doesn't exist yet; what is there is never replaced."""
-    df.write.parquet(path)
-
-
 def _write_dated(df: DataFrame, path: str, run_date: str) -> None:
     """Add one run's rows under its date. A repeated run of a date is added beside the first."""
-    now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    df.withColumns({"run_date": F.lit(run_date), "run": F.lit(now)}).write.mode("append").partitionBy("run_date", "run").parquet(path)
+    append_run(df.withColumn("run_date", F.lit(run_date)), path, "run_date")
 
 
 def read_latest_run(spark: SparkSession, path: str) -> DataFrame:
@@ -58,10 +54,18 @@ def read_latest_run(spark: SparkSession, path: str) -> DataFrame:
     return df.where(same).drop("run_date", "run")
 
 
+def read_enriched(spark: SparkSession, path: str) -> DataFrame:
+    """The enriched tickets of every data year, as last written."""
+    return newest_run(spark, path, "data_year")
+
+
 def _index(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """(table, path, rows) for every written table, counted from storage."""
-    rows = [(name, path, spark.read.parquet(path).count()) for name, path in tables.items()]
-    return spark.createDataFrame(rows, "table string, path string, rows bigint")
+    def rows(name: str, path: str) -> int:
+        return newest_run(spark, path, *(["data_year"] if name == "enriched_tickets" else [])).count()
+
+    return spark.createDataFrame([(name, path, rows(name, path)) for name, path in tables.items()],
+                                 "table string, path string, rows bigint")
 
 
 def ingest_job(p: TicketPipeline, out_dir: str) -> dict:
@@ -70,8 +74,9 @@ def ingest_job(p: TicketPipeline, out_dir: str) -> dict:
 
 
 def enrichment_job(p: TicketPipeline, out_dir: str) -> dict[str, str]:
-    """Enriched tickets partitioned by data year,
-    the year summary and the date-quality counts."""
+    """Enriched tickets partitioned by data year, the year summary and the date-quality
+    counts. Run again, it replaces the years it has tickets of and leaves others alone;
+    the summaries cover all years present."""
     spark = p.spark
     obs = Observation("enrichment")
     enriched = p.tickets.select(*ENRICHED_COLUMNS).observe(
@@ -79,13 +84,13 @@ def enrichment_job(p: TicketPipeline, out_dir: str) -> dict[str, str]:
         F.count_if(F.col("reported_at") > ntz_literal(p.as_of)).alias("future_reported"),
         F.count_if(F.col("resolved_end") < F.col("reported_at")).alias("end_before_start"))
     path = f"{out_dir}/enriched_tickets"
-    enriched.write.partitionBy("data_year").parquet(path)
+    append_run(enriched, path, "data_year")
     log.info("enrichment: %s", obs.get)
-    stored = spark.read.parquet(path)
+    stored = read_enriched(spark, path)
     tables = {"enriched_tickets": path,
               "year_summary": f"{out_dir}/year_summary", "date_quality": f"{out_dir}/date_quality"}
-    _write(SR.year_summary(stored), tables["year_summary"])
-    _write(SR.date_quality(stored, p.as_of), tables["date_quality"])
+    append_run(SR.year_summary(stored), tables["year_summary"])
+    append_run(SR.date_quality(stored, p.as_of), tables["date_quality"])
     return tables
 
 
@@ -97,14 +102,14 @@ def classification_job(p: TicketPipeline, out_dir: str) -> dict[str, str]:
         "confidence").observe(obs_out, F.count(F.lit(1)).alias("rows"))
     tables = {"classified": f"{out_dir}/classified", "class_coverage": f"{out_dir}/class_coverage",
               "class_quality": f"{out_dir}/class_quality"}
-    _write(classified, tables["classified"])
+    append_run(classified, tables["classified"])
     p.extract.observe(obs_in, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
     log.info("classification: %s input lines, %s classified rows, %s duplicates removed",
              obs_in.get.get("rows"), obs_out.get.get("rows"), obs_in.get.get("rows", 0) - obs_out.get.get("rows", 0))
-    stored = p.spark.read.parquet(tables["classified"])
-    _write(CR.coverage(stored), tables["class_coverage"])
-    _write(CR.quality(stored), tables["class_quality"])
-    RU.write_rule_sheet(p.spark, p.rule_set.rules, f"{out_dir}/rule_sheet_csv")
+    stored = newest_run(p.spark, tables["classified"])
+    append_run(CR.coverage(stored), tables["class_coverage"])
+    append_run(CR.quality(stored), tables["class_quality"])
+    RU.write_rule_sheet(p.spark, p.rule_set.rules, f"{out_dir}/rule_sheet_csv/{run_name()}")
     log.info("rule sheet: %d rules, %d invalid patterns", len(p.rule_set.rules), p.rule_set.invalid_patterns)
     return tables
 
@@ -113,10 +118,10 @@ def scoring_job(p: TicketPipeline, out_dir: str) -> dict[str, str]:
     """Scored tickets (risk, tier, predicted breach, zombie flag), history and suggestions."""
     tables = {"scored_tickets": f"{out_dir}/scored_tickets", "category_history": f"{out_dir}/category_history",
               "severity_history": f"{out_dir}/severity_history", "suggestions": f"{out_dir}/suggestions"}
-    _write(p.published, tables["scored_tickets"])
-    _write(p.category_history, tables["category_history"])
-    _write(p.severity_history, tables["severity_history"])
-    _write(p.similarity.for_tickets(p.published), tables["suggestions"])
+    append_run(p.published, tables["scored_tickets"])
+    append_run(p.category_history, tables["category_history"])
+    append_run(p.severity_history, tables["severity_history"])
+    append_run(p.similarity.for_tickets(p.published), tables["suggestions"])
     log.info("match rate: %s", CR.match_rate(p.merged).first().asDict())
     return tables
 
@@ -146,6 +151,8 @@ def master_table(p: TicketPipeline, name: str) -> DataFrame:
 
 def master_report(p: TicketPipeline, out_dir: str, names: tuple[str, ...] = MASTER_TABLES) -> dict[str, str]:
     """The master-report tables of one run date; ``names`` limits them to those needed."""
+    if "model_info" in names and p.model.has_model:
+        p.model.models(evaluate=True)  # one training run for scoring and evaluation
     run_date = p.as_of.strftime("%Y-%m-%d")
     tables = {}
     for name in names:
@@ -214,7 +221,7 @@ def ticket_sla_enrichment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "enrichment")
     ingest_job(p, out)
     tables = enrichment_job(p, out)
-    return spark.read.parquet(tables["enriched_tickets"]).select(
+    return read_enriched(spark, tables["enriched_tickets"]).select(
         "data_year", "incident_id", "row_num", "reported_at", "resolved_end", "ticket_status", "working_hours",
         "severity", "sla_met")
 
@@ -222,7 +229,7 @@ def ticket_sla_enrichment_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_classification_run(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline(spark, data_dir)
     tables = classification_job(p, run_dir(spark, "classification"))
-    return spark.read.parquet(tables["classified"])
+    return newest_run(spark, tables["classified"])
 
 
 def breach_risk_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,17 +251,56 @@ def alert_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_views_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the reports, read them back and build the dashboard views; returns each
-    view's rows as JSON records with the view name. Model facts are left to the master
-    report, whose cross-validation takes far longer than a dashboard refresh may."""
+    view's rows as JSON records with the view name."""
     p = pipeline(spark, data_dir)
     out = run_dir(spark, "dashboard")
+    master_report(p, out, DASHBOARD_CHARTS)
     alert_report(p, out)
-    charts = ("category_summary", "monthly_trend")
-    master_report(p, out, charts)
-    built = dashboard_views_from(spark, out, V.DEMO_FILTER, charts=charts)
+    built = dashboard_views_from(spark, out, V.DEMO_FILTER)
     parts = [df.select(F.lit(name).alias("view"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
                        .alias("record")) for name, df in built.items()]
     out_df = parts[0]
     for part in parts[1:]:
         out_df = out_df.unionByName(part)
     return out_df
+
+
+def run_figures(p: TicketPipeline, scored: DataFrame) -> DataFrame:
+    """The headline figures of a run, in one row over its scored tickets."""
+    is_open, tier = F.col("is_open"), F.col("tier")
+    rate = S.half_even(F.avg("sla_breached") * 100.0, 1)
+    return scored.agg(
+        F.count(F.lit(1)).alias("total_tickets"), F.count_if("classified").alias("matched"), rate.alias("breach_rate_pct"),
+        F.lit("model" if p.model.has_model else "rules").alias("scored_by"),
+        F.lit(p.similarity.kb.count()).cast("long").alias("knowledge_base"),
+        F.count_if(is_open).alias("open_total"), F.count_if(tier == "AT RISK").alias("at_risk"),
+        F.count_if(tier == "Already Breached").alias("already_breached"), F.count_if(tier == "Monitor").alias("monitor"),
+        F.count_if(is_open & (F.col("breach_risk") < C.MEDIUM_RISK)).alias("low_risk"),
+        F.count_if("is_zombie").alias("zombies"), F.count_if(is_open & F.col("past_due")).alias("past_due"))
+
+
+def metric_value(spark: SparkSession, path: str, metric: str) -> str:
+    """A figure of the newest run by its name, 'N/A' when the run has none."""
+    found = read_latest_run(spark, path).where(F.col("metric") == metric).select("value").first()
+    return found["value"] if found and found["value"] is not None else "N/A"
+
+
+def daily_summary_job(p: TicketPipeline, out_dir: str) -> dict[str, str]:
+    """Write the run's scored tickets as its master table and its headline figures by name."""
+    run_date = p.as_of.strftime("%Y-%m-%d")
+    tables = {"master_data": f"{out_dir}/master/master_data", "run_summary": f"{out_dir}/master/run_summary"}
+    _write_dated(p.published.drop("hits"), tables["master_data"], run_date)
+    figures = run_figures(p, read_latest_run(p.spark, tables["master_data"]))
+    named = figures.select(*[F.col(c).cast("string").alias(c) for c in figures.columns])
+    _write_dated(named.unpivot([], figures.columns, "metric", "value"), tables["run_summary"], run_date)
+    return tables
+
+
+def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the daily run: publish its scored tickets and figures, and return the figures."""
+    p = pipeline(spark, data_dir)
+    tables = daily_summary_job(p, run_dir(spark, "daily"))
+    log.info("tickets past their predicted breach: %s", metric_value(spark, tables["run_summary"], "past_due"))
+    return run_figures(p, read_latest_run(spark, tables["master_data"])).select(
+        "total_tickets", "matched", "breach_rate_pct", "scored_by", "knowledge_base", "open_total", "at_risk",
+        "already_breached", "monitor", "low_risk", "zombies", "past_due")

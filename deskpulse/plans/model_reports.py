@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from functools import cached_property
 
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 
 from deskpulse import config as C
 from deskpulse.functions import sla as S
+from deskpulse.functions.dates import ntz_literal
+from deskpulse.operators import features as FE
 from deskpulse.operators import model as M
+from deskpulse.operators.auc import grouped_auc
 from deskpulse.operators.risk import clip_risk, with_tiers
 from deskpulse.operators.tickets import join_on_ticket
 from deskpulse.plans.pipeline import TicketPipeline, pipeline
@@ -108,11 +112,7 @@ class ModelStages:
         """All merged tickets with the twenty features, nulls replaced by the exact
         median of that feature over all merged tickets."""
         feats = M.feature_table(self.p.merged, self.p.category_history, self.encodings)
-        # Every feature takes few distinct values (flags, calendar parts, codes, per-category
-        # statistics), so Spark's exact median keeps a small value-count map.
-        medians = feats.agg(*[F.median(c).alias(c) for c in M.FEATURES]).first().asDict()
-        fill = {c: v for c, v in medians.items() if v is not None}
-        return feats.withColumns({c: F.coalesce(F.col(c), F.lit(v)).cast("double") for c, v in fill.items()})
+        return M.fill_with_medians(feats, feats)
 
 
 def _stages(spark: SparkSession, data_dir: str) -> ModelStages:
@@ -215,3 +215,37 @@ def model_info_table(spark: SparkSession, data_dir: str) -> DataFrame:
                 ("CV AUC mean", f"{m['cv_auc_mean']:.3f}"), ("CV AUC std", f"{m['cv_auc_std']:.3f}"),
                 ("Features", str(len(M.FEATURES))), ("As of", as_of)]
     return spark.createDataFrame(rows, "label string, value string")
+
+
+def drift_rows(closed: DataFrame, since: dt.datetime, params: C.ModelParams) -> DataFrame:
+    """A model fitted on the history as it stood at ``since``, tested on the tickets after it.
+
+    One row per month of report and one, 'ALL', over all of them. Only tickets both reported
+    and resolved by then are history; category statistics and codes come from it alone."""
+    day = ntz_literal(since)
+    history = closed.where((F.col("reported_at") < day) & (F.col("resolved_end") < day))
+    newer = closed.where(F.col("reported_at") >= day)
+    stats, codes = FE.category_history(history), M.encodings(history)
+    train = M.training_set(history, stats, codes).persist(StorageLevel.MEMORY_AND_DISK)
+    has_model = train.select("label").distinct().count() == 2
+    if has_model:
+        known = M.feature_table(history, stats, codes)
+        model = M.fit_calibrated(train, params)
+        scored = model.predict(M.fill_with_medians(M.feature_table(newer, stats, codes), known))
+        found = scored.select("report_month", F.col("sla_breached").alias("label"), "prob").persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        # Without a model all tickets score alike, and no AUC is given.
+        found = newer.select("report_month", F.col("sla_breached").alias("label"), F.lit(0.0).alias("prob"))
+    auc = F.col("auc") if has_model else F.lit(None)
+    months = grouped_auc(found, ["report_month"], "prob")
+    total = grouped_auc(found, [], "prob").select(F.lit("ALL").alias("report_month"), "rows", "positives", "auc")
+    return months.unionByName(total).select(
+        "report_month", F.coalesce("rows", F.lit(0)).cast("long").alias("tickets"),
+        F.coalesce("positives", F.lit(0)).cast("long").alias("breached"), auc.cast("double").alias("auc"),
+    ).withColumn("retrain", F.col("auc") < C.RETRAIN_BELOW_AUC)
+
+
+def model_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the breach model does on newer tickets, by month, and whether to retrain it."""
+    p = pipeline(spark, data_dir)
+    return drift_rows(p.training, C.DRIFT_FROM, p.config.model)

@@ -25,7 +25,7 @@ from deskpulse.session import run_dir
 from deskpulse.sources import extract as EX
 from deskpulse.sources import holidays as HO
 from deskpulse.sources import rules as RU
-from deskpulse.sources.tables import read_table
+from deskpulse.sources.tables import folder_version, read_table
 
 _PIPELINES: dict[tuple, "TicketPipeline"] = {}
 
@@ -159,8 +159,9 @@ class TicketPipeline:
 
 
 def pipeline(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> TicketPipeline:
-    """The pipeline of a data folder, shared by every report built in this session."""
-    key = (id(spark), spark.sparkContext.applicationId, data_dir.rstrip("/"), config)
+    """The pipeline of a data folder, shared by every report built in this session until the
+    folder's tables change."""
+    key = (id(spark), spark.sparkContext.applicationId, data_dir.rstrip("/"), config, folder_version(spark, data_dir))
     p = _PIPELINES.get(key)
     if p is None:
         p = _PIPELINES[key] = TicketPipeline(spark, data_dir, config)

@@ -255,3 +255,18 @@ def display_fields(open_view: DataFrame) -> DataFrame:
 
 def report_display_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return display_fields(_open(spark, data_dir))
+
+
+def rate_colour(pct: Column) -> Column:
+    """Colour label of a breach rate."""
+    return F.when(pct >= 50, F.lit("red")).when(pct >= 25, F.lit("gold")).otherwise(F.lit("green"))
+
+
+def breach_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breach rate of closed tickets per resolver team and category, worst first."""
+    closed = pipeline(spark, data_dir).training.where(F.col("category") != "Unclassified")
+    rates = closed.groupBy(F.coalesce("resolver_team", F.lit("Unknown")).alias("team"), "category").agg(
+        F.count(F.lit(1)).alias("tickets"), F.sum("sla_breached").cast("long").alias("breached"))
+    pct = F.col("breached") * 100.0 / F.col("tickets")
+    return rates.withColumn("breach_pct", pct).withColumn("colour", rate_colour(F.col("breach_pct"))).orderBy(
+        F.desc("breach_pct"), F.desc("tickets"), "team", "category")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.dates import MONTH_ABBREVIATIONS, MONTH_NAMES, parse_reported
 from deskpulse.functions.text import strip_blank
+from deskpulse.sources.runs import append_run
 
 log = logging.getLogger(__name__)
 
@@ -64,11 +65,11 @@ def ingest_extract(extract: DataFrame) -> DataFrame:
 
 
 def write_typed_extract(ingested: DataFrame, path: str) -> dict:
-    """Write typed rows partitioned by data year to a new folder; return the ingest counts."""
+    """Write typed rows by data year, in place of those years' earlier rows; return the ingest counts."""
     obs = Observation("extract_ingest")
     observed = ingested.observe(obs, F.count_if("reported_unreadable").alias("unreadable_reported"),
                                 F.count(F.lit(1)).alias("rows"))
-    observed.write.partitionBy("data_year").parquet(path)
+    append_run(observed, path, "data_year")
     counts = obs.get
     log.info("typed extract written to %s: %s", path, counts)
     return counts

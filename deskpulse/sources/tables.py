@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _TS, _L, _I, _D = T.StringType(), T.TimestampNTZType(), T.LongType(), T.IntegerType(), T.DoubleType()
@@ -62,6 +63,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def folder_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Number, total size and newest change of the files below a folder: differs once a table changes.
+
+    Only the file listing is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime").cast("string")).first())
+
+
 def require_columns(df: DataFrame, required: tuple[str, ...], what: str) -> None:
     missing = [c for c in required if c not in df.columns]
     if missing:
