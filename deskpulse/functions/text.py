@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskpulse.functions.bind import bound
+
 # Separator between a form label and its value: optional blanks, one of ':', '_'
 # or '-', optional blanks.
 _SEP = r"\s*[:_-]\s*"
@@ -39,43 +41,30 @@ def normalize_whitespace(c: Column) -> Column:
     return strip_blank(x)
 
 
-def _line_scan(t: Column) -> Column:
-    """Collect the lines between a 'description' label line and a 'please provide' line.
+# Lines of a form that has its label and its text on lines of their own.
+_LABEL_LINE = r"(?iU)^description\s*[:_-]?\s*$"
+_STOP_LINE = r"(?iU)^please\s*provide\s*([:_-]|$)"
 
-    One pass over the lines with an accumulator: (started, stopped, chunks). A label
-    line starts the block (and is itself skipped); before the block, a line
-    'description: rest' starts it with its rest; inside the block a 'please provide'
-    line ends it and every other line is collected.
-    """
-    lines = F.transform(F.split(t, "\n"), lambda ln: strip_blank(ln))
 
-    def is_label(ln: Column) -> Column:
-        return ln.rlike(r"(?iU)^description\s*[:_-]?\s*$")
+def _text_below_label(t: Column) -> Column:
+    """What stands below a line 'description', up to a line 'please provide' or the end.
 
-    def labelled(ln: Column) -> Column:
-        return ln.rlike(rf"(?isU)^description{_SEP}(.+)$")
+    Text on the label's own line needs no rule here: the labelled forms take it first."""
 
-    def is_stop(ln: Column) -> Column:
-        return ln.rlike(r"(?iU)^please\s*provide\s*[:_-]?\s*$") | ln.rlike(rf"(?iU)^please\s*provide\s*[:_-]")
+    def first(lines: Column, pattern: str) -> Column:
+        return F.array_position(F.transform(lines, lambda line: line.rlike(pattern)), True)
 
-    def state(started: Column, stopped: Column, chunks: Column) -> Column:
-        return F.struct(started.alias("started"), stopped.alias("stopped"), chunks.alias("chunks"))
+    def below(lines: Column) -> Column:
+        label = first(lines, _LABEL_LINE)
+        return F.when(label > 0, F.slice(lines, label + 1, F.size(lines))).otherwise(F.array().cast("array<string>"))
 
-    def step(acc: Column, ln: Column) -> Column:
-        rest = normalize_whitespace(F.regexp_extract(ln, rf"(?isU)^description{_SEP}(.+)$", 1))
-        return (
-            F.when(acc["stopped"], acc)
-            .when(is_label(ln), state(F.lit(True), F.lit(False), acc["chunks"]))
-            .when(~acc["started"] & labelled(ln),
-                  state(F.lit(True), F.lit(False), F.array_append(acc["chunks"], rest)))
-            .when(~acc["started"], acc)
-            .when(is_stop(ln), state(F.lit(True), F.lit(True), acc["chunks"]))
-            .otherwise(state(F.lit(True), F.lit(False), F.array_append(acc["chunks"], ln)))
-        )
+    def above(lines: Column) -> Column:
+        stop = first(lines, _STOP_LINE)
+        return F.when(stop > 0, F.slice(lines, F.lit(1), stop - 1)).otherwise(lines)
 
-    init = state(F.lit(False), F.lit(False), F.array().cast("array<string>"))
-    chunks = F.aggregate(lines, init, step, lambda acc: acc["chunks"])
-    return normalize_whitespace(F.array_join(F.filter(chunks, lambda x: x != ""), " "))
+    lines = F.transform(F.split(t, "\n"), strip_blank)
+    block = bound(bound(lines, below), above)
+    return normalize_whitespace(F.array_join(F.filter(block, lambda x: (x != "") & ~x.rlike(_LABEL_LINE)), " "))
 
 
 # Characters that match an ASCII letter case-insensitively in Unicode mode but do not
@@ -107,5 +96,5 @@ def extract_description(description: Column) -> Column:
         F.when(low.contains(word), F.nullif(normalize_whitespace(F.regexp_extract(t, f"(?isU){p}", 1)), F.lit("")))
         for p, word in zip(DESCRIPTION_PATTERNS, _PATTERN_WORDS)
     ]
-    line_rule = F.when(low.contains("description"), F.nullif(_line_scan(t), F.lit("")))
+    line_rule = F.when(low.contains("description"), F.nullif(_text_below_label(t), F.lit("")))
     return F.when(t.isNull() | (t == ""), F.lit("")).otherwise(F.coalesce(*candidates, line_rule, t))

@@ -22,6 +22,9 @@ EXTRACTED = [
     ("Description: Please provide: id", "Please provide: id"),
     ("Printer is on fire", "Printer is on fire"),
     ("Description\nline one\n\nline two\nPlease provide\nname", "line one line two"),
+    ("please provide\nDescription\nDescription\nonly this\nplease  provide: id\nno more", "only this"),
+    ("Description\nplease provide", "Description\nplease provide"),
+    ("see\ndescription\nto the end\nplease provided", "to the end please provided"),
 ]
 
 
