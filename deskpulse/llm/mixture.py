@@ -30,6 +30,7 @@ from deskpulse.llm.columns import SPACE_WORD, group_key, packed, unpacked
 
 BUCKETS = 64
 CLASSES_PER_DOUBLING = 8
+OFFSETS = 64
 
 
 def cyclic_weight(rank: Column, steps: int = 3) -> Column:
@@ -87,10 +88,21 @@ def mix_sources(docs: DataFrame, max_copies: int = 3, seed: int = 42) -> DataFra
     within = Window.partitionBy(*cell).orderBy("_order", F.col("_row.doc_id"), "_size")
     placed = rows.withColumn("_place", F.row_number().over(within)).join(starts.drop("_docs", "_words"), cell)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.col("_source")), F.lit(1 << 30)) / float(1 << 30)
     end = F.col("_start") + F.col("_place")
-    crossed = F.floor(end * rate + offset) - F.floor((end - 1) * rate + offset)
-    copies = F.least(crossed, F.lit(max_copies)).cast("long")
+
+    def copies_from(offset: Column) -> Column:
+        crossed = F.floor(end * rate + offset) - F.floor((end - 1) * rate + offset)
+        return F.least(crossed, F.lit(max_copies)).cast("long")
+
+    # Of so many offsets, each source takes the one whose words come closest to its target.
+    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("_source")), F.lit(1 << 30)) / float(1 << 30)
+    tried = [F.pmod(drawn + i / OFFSETS, F.lit(1.0)) for i in range(OFFSETS)]
+    words = placed.groupBy("_source").agg(
+        F.first("target").alias("_aim"), *[F.sum(copies_from(o) * F.col("_size")).alias(f"_words_{i}") for i, o in enumerate(tried)]
+    )
+    missed = [F.struct(F.abs(F.col(f"_words_{i}") - F.col("_aim")).alias("by"), o.alias("offset")) for i, o in enumerate(tried)]
+    placed = placed.join(words.select("_source", F.array_min(F.array(*missed))["offset"].alias("_offset")), "_source")
+    copies = copies_from(F.col("_offset"))
     return unpacked(
         placed,
         {
