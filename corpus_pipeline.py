@@ -30,9 +30,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that recur across documents; ``n_chars`` follows the text."""
-    cleaned = drop_repeated_lines(docs, min_chars=20, min_docs=3)
-    shorter = F.when(F.col("n_dropped") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", shorter).select(*docs.columns)
+    own = {c: f"_own_{c}" for c in ("n_lines", "n_dropped") if c in docs.columns}
+    cleaned = drop_repeated_lines(docs.withColumnsRenamed(own), min_chars=20, min_docs=3)
+    if "n_chars" in docs.columns:
+        shorter = F.when(F.col("n_dropped") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
+        cleaned = cleaned.withColumn("n_chars", shorter)
+    return cleaned.drop("n_lines", "n_dropped").withColumnsRenamed({v: k for k, v in own.items()}).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskpulse.llm.columns import bounded_sample, group_key, packed, unpacked
+from deskpulse.llm.columns import ROW_KEY, bounded_sample, packed, unpacked, with_row_key
 from deskpulse.llm.components import connected_components
 from deskpulse.session import shared_dir
 
@@ -255,29 +255,37 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Data
     share a group; a row without ``doc_id`` gets its group's smallest id, null if
     there is none. An empty table gives an empty result.
     """
-    shared_dir(docs.sparkSession)
-    marked = docs.select("doc_id", fingerprint_column(shingle)("text").alias("fp")).checkpoint()
-    classes = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    groups = connected_components(fingerprint_links(classes.select("fp"), max_bits))
-    placed = classes.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("group", F.coalesce("group", "fp"))
-    smallest = placed.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    marked = docs.select("doc_id", fingerprint_column(shingle)("text").alias("fp"))
+    marked, placed = _grouped(marked, max_bits)
+    smallest = placed.join(marked.groupBy("fp").agg(F.min("doc_id").alias("id")), "fp").groupBy("group").agg(F.min("id").alias("component_id"))
     named = placed.join(smallest, "group").select("fp", "component_id").checkpoint()
     return marked.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
+def _grouped(marked: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``marked`` (with ``fp``) stored, and the ``group`` of each of its distinct fingerprints."""
+    shared_dir(marked.sparkSession)
+    marked = marked.checkpoint()
+    distinct = marked.select("fp").distinct().checkpoint()
+    groups = connected_components(fingerprint_links(distinct, max_bits))
+    placed = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left")
+    return marked, placed.select("fp", F.coalesce("group", "fp").alias("group"))
+
+
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` reduced to the document with the smallest ``doc_id`` of each group.
+    """``docs`` reduced to one row of each group: the one with the smallest ``doc_id``.
 
-    Of rows that repeat this id one stays. Rows without ``doc_id`` stay, too, but
-    for repeats of the same text.
+    Rows are told apart by id and text, so different texts under one id are judged each on
+    its own and no group loses its last row. A row without ``doc_id`` stays only where its
+    group has none with one. Of equal rows one stays.
     """
-    groups = simhash_groups(docs, shingle, max_bits)
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select(group_key(F.col("doc_id")).alias("_id")).distinct()
-    order, missing = F.xxhash64("_row.text"), F.col("_row.doc_id").isNull()
-    name = F.when(missing, F.concat(F.lit("1"), order.cast("string"))).otherwise(group_key(F.col("_row.doc_id")))
-    rows = packed(docs).withColumns({"_id": name, "_order": order})
-    left = rows.join(gone, "_id", "left_anti")
-    first = F.row_number().over(Window.partitionBy("_id").orderBy("_order"))
-    return unpacked(left.withColumn("_first", first).where("_first = 1"), {})
+    fp = fingerprint_column(shingle)("text").alias("fp")
+    marked, placed = _grouped(with_row_key(docs, "doc_id", "text").select("doc_id", *ROW_KEY, fp), max_bits)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", *ROW_KEY)
+    first = marked.join(placed, "fp").groupBy("group").agg(F.min(order).alias("row")).select(*[f"row.{k}" for k in ROW_KEY])
+    rows = packed(docs).withColumns({"doc_id": F.col("_row.doc_id"), "text": F.col("_row.text")})
+    left = with_row_key(rows, "doc_id", "text").select("_row", *ROW_KEY).join(first, ROW_KEY)
+    number = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(ROW_KEY[0]))
+    return unpacked(left.withColumn("_number", number).where("_number = 1"), {})

@@ -12,7 +12,7 @@ from deskpulse.llm.components import connected_components
 from deskpulse.llm.passages import repeated_passages
 from deskpulse.llm.simhash import fingerprint, fingerprint_links, keep_one_per_group, plan_search, simhash_groups
 from deskpulse.llm.toxicity import fit_toxicity, toxicity_score
-from deskpulse.llm.warc import build_derivatives, derive, digest, from_warc, to_warc
+from deskpulse.llm.warc import build_derivatives, derive, digest, from_warc, to_warc, readable_text
 
 
 def some_words(seed, n):
@@ -130,6 +130,12 @@ def test_near_duplicate_groups(documents):
     assert simhash_groups(docs.limit(0)).count() == 0 and keep_one_per_group(docs.limit(0)).count() == 0
 
 
+def test_no_text_is_lost_where_texts_share_an_id(documents):
+    a, b = some_words(1, 60), some_words(2, 60)
+    kept = keep_one_per_group(documents([(2, b), (5, a), (5, b), (7, a), (None, a), (None, "alone here"), (2, b)]))
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(2, b), (5, a), (None, "alone here")], key=str)
+
+
 def test_search_plans_lose_no_link(spark):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 2**63, 40, dtype=np.uint64)
@@ -208,3 +214,8 @@ def test_archive_derivatives_keep_what_the_source_says():
     meta, text = derive(headers, b"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\n\r\nhello")
     assert json.loads(meta[2])["warc_headers"] == headers
     assert text[1]["WARC-Source-Block-Digest"] == "sha1:GIVEN" and text[1]["WARC-Source-Payload-Digest"] == digest(b"hello")
+
+
+def test_page_text_without_closed_head():
+    assert readable_text("<head><title>T</title><meta charset=utf-8><body><p>Hello") == "Hello"
+    assert readable_text("<title>T</title><style>p{}</style>Hello <b>you</b>") == "Hello you"
