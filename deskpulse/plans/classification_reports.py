@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions import sla as S
 from deskpulse.functions.text import extract_description, normalize_whitespace
+from deskpulse.operators import changes as CH
 from deskpulse.operators import classify as CL
 from deskpulse.operators import rule_coverage as RC
-from deskpulse.plans.pipeline import pipeline
+from deskpulse.plans.pipeline import TicketPipeline, pipeline
 from deskpulse.session import run_dir
 from deskpulse.sources import rules as RU
 
@@ -111,3 +112,17 @@ def new_rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Common phrases of tickets that no rule could place: material for new rules."""
     p = pipeline(spark, data_dir)
     return RC.rule_candidates(p.classified, p.stop_words)
+
+
+def compare_rule_sheets(p: TicketPipeline, edited: DataFrame, out_dir: str) -> DataFrame:
+    """What an edited rule sheet would change, before it goes live: rows per pair of present
+    and new category. The rows that move are written to ``out_dir``/moved_rows.
+
+    The second-chance rules and the tie-break order stay as they are."""
+    fallback, order, lexicon = (p.table(t) for t in ("fallback_rules", "category_order", "cue_lexicon"))
+    new_rules = RU.load_rule_set(edited, fallback, order, lexicon)
+    path = f"{out_dir}/compared_rows"
+    CH.classify_twice(p.classification_rows, p.rule_set, new_rules).write.parquet(path)
+    both = p.spark.read.parquet(path)
+    both.where("category_1 <> category_2").write.parquet(f"{out_dir}/moved_rows")
+    return CH.moved_categories(both)

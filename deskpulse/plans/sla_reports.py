@@ -6,6 +6,7 @@ that folder; ``plans.pipeline`` shares the stages between them.
 
 from __future__ import annotations
 
+import datetime as _dt
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from deskpulse.operators import features as FE
 from deskpulse.operators import tickets as TK
 from deskpulse.operators.quantiles import exact_quantiles
 from deskpulse.operators import backlog as BL
+from deskpulse.operators.changes import ticket_changes
+from deskpulse.operators.survival import outlast_shares
 from deskpulse.operators.tickets import join_on_ticket
 from deskpulse.operators.workhours import after_working_hours
 from deskpulse.plans.pipeline import pipeline
@@ -241,3 +244,27 @@ def duckdb_statement(name: str) -> str:
     ticket prefix (sql/sla_tickets.sql) followed by the query's own part."""
     prefix = (_SQL_DIR / "sla_tickets.sql").read_text()
     return prefix + "\n" + (_SQL_DIR / f"{name}.sql").read_text()
+
+
+def run_as_of(extract: DataFrame, holidays: list[_dt.date], as_of: _dt.datetime) -> DataFrame:
+    """Status and severity per ticket as a run at ``as_of`` over these extract lines finds them."""
+    used = ("incident_id", "sheet_name", "row_num", "reported_date", "svt_title", "status", *TK.END_DATE_CANDIDATES)
+    rows = TK.prefer_resolution_rows(EX.ingest_extract(extract.select(*used)))
+    return TK.enrich_tickets(TK.latest_per_key(rows, KEY), holidays, as_of).select(*KEY, "ticket_status", "severity")
+
+
+def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New tickets, closures, reopenings and new severities since the last working day's run.
+
+    That run is repeated over the lines that were there: those last changed before it."""
+    p = pipeline(spark, data_dir)
+    days_back = {0: 3, 6: 2}.get(p.as_of.weekday(), 1)  # to Friday from Monday and Sunday
+    last_run = p.as_of - _dt.timedelta(days=days_back)
+    known = F.col("last_modified_at").isNull() | (F.col("last_modified_at") < ntz_literal(last_run))
+    return ticket_changes(run_as_of(p.extract.where(known), p.holidays, last_run), run_as_of(p.extract, p.holidays, p.as_of))
+
+
+def sla_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category the share of tickets that outlasts each SLA limit, open ones included."""
+    tickets = pipeline(spark, data_dir).merged
+    return outlast_shares(tickets.select("category", "working_hours", (F.col("ticket_status") == "Closed").alias("solved")))

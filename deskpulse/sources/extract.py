@@ -75,15 +75,15 @@ def write_typed_extract(ingested: DataFrame, path: str) -> dict:
     return counts
 
 
-def latest_extract(files: DataFrame) -> DataFrame:
+def latest_extract(files: DataFrame, suffix: str = "xlsx") -> DataFrame:
     """The extract file whose name carries the latest date.
 
-    Names must read 'Incident Raw Data - <d> <Mon or Month> <yyyy>.xlsx' (any case),
+    Names must read 'Incident Raw Data - <d> <Mon or Month> <yyyy>.<suffix>' (any case),
     with nothing before or after; impossible dates are skipped. Ties go to the
     greatest name. Raises when no file qualifies.
     """
     months = "|".join(MONTH_NAMES + MONTH_ABBREVIATIONS)
-    pattern = rf"(?i)^incident raw data - ([0-9]{{1,2}}) ({months}) ([0-9]{{4}})\.xlsx$"
+    pattern = rf"(?i)^incident raw data - ([0-9]{{1,2}}) ({months}) ([0-9]{{4}})\.{suffix}$"
     name = F.col("file_name")
     mon = F.lower(F.regexp_extract(name, pattern, 2))
     lookup = F.create_map(*[x for i, m in enumerate(MONTH_NAMES) for x in (F.lit(m), F.lit(i + 1))],
@@ -97,5 +97,5 @@ def latest_extract(files: DataFrame) -> DataFrame:
     dated = dated.where(F.col("snapshot_date").isNotNull())
     best = dated.orderBy(F.desc("snapshot_date"), F.desc("file_name")).limit(1)
     if best.count() == 0:
-        raise FileNotFoundError("no file named 'Incident Raw Data - <d> <Mon> <yyyy>.xlsx' with a real date")
+        raise FileNotFoundError(f"no file named 'Incident Raw Data - <d> <Mon> <yyyy>.{suffix}' with a real date")
     return best
