@@ -7,8 +7,10 @@ concentrated three quarters of the transformed statistics, and a text is rejecte
 when its squared Mahalanobis distance from that centre exceeds a cut-off. Junk
 inflates an ordinary covariance until it hides itself; here it has no say.
 
-The estimate starts from medians and quartile ranges and repeats concentration
-steps: measure all distances, keep the nearest three quarters, estimate again.
+The estimate repeats concentration steps: measure all distances, keep the nearest
+three quarters, estimate again. Where they lead depends on the start, so they run from
+three at once, the medians and both quartiles of the statistics, and the estimate whose
+covariance has the smallest determinant is used.
 Every step is a pair of mergeable aggregates, so a source with a third of all
 texts is summed up in parallel. Covariances are blended with a declared typical
 spread worth ``PRIOR_ROWS`` rows: small groups and constant statistics stay
@@ -128,24 +130,24 @@ def _with_root(groups: DataFrame) -> DataFrame:
                 value = value - F.col(f"r_{i}_{k}") * F.col(f"r_{j}_{k}")
             root = F.sqrt(F.greatest(value, F.lit(SPREADS[NAMES[i]] ** 2 / 100))) if i == j else value / F.col(f"r_{j}_{j}")
             groups = groups.withColumn(f"r_{i}_{j}", root)
-    return groups.select(*GROUP, *[f"m_{i}" for i in range(len(NAMES))], *[f"r_{i}_{j}" for j, i in PAIRS])
+    return groups.select(*GROUP, "_start", *[f"m_{i}" for i in range(len(NAMES))], *[f"r_{i}_{j}" for j, i in PAIRS])
 
 
 GROUP = ["_lang", "_source"]
 SALTS = 32
 
 
-def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows with the values of their group. Each group stands once per salt, so that the
+def _joined(rows: DataFrame, groups: DataFrame, *more: str) -> DataFrame:
+    """Rows with the values of their group (and of ``more`` keys). Each group stands once per salt, so that the
     rows of a large one meet it in many tasks."""
     spread = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.join(spread, [*GROUP, "_salt"])
+    return rows.join(spread, [*GROUP, *more, "_salt"])
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
-    """Mean and covariance per group of the given rows."""
+    """Mean and covariance per group and start of the given rows."""
     return _with_root(
-        rows.groupBy(*GROUP).agg(
+        rows.groupBy(*GROUP, "_start").agg(
             F.count(F.lit(1)).alias("n"),
             *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(NAMES)],
             *[F.covar_pop(NAMES[i], NAMES[j]).alias(f"c_{i}_{j}") for i, j in PAIRS],
@@ -153,11 +155,13 @@ def _estimate(rows: DataFrame) -> DataFrame:
     )
 
 
-def _start(rows: DataFrame) -> DataFrame:
-    """Medians, and variances from quartile ranges (1.35 standard deviations wide)."""
+def _starts(rows: DataFrame) -> DataFrame:
+    """Lower quartiles, medians and upper quartiles as centres, each with variances from
+    quartile ranges (1.35 standard deviations wide)."""
     quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, c in enumerate(NAMES)]
     found = rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"), *quartiles)
-    wide = {f"m_{i}": F.col(f"q_{i}")[1] for i in range(len(NAMES))}
+    found = found.withColumn("_start", F.explode(F.array(*map(F.lit, range(3)))))
+    wide = {f"m_{i}": F.col(f"q_{i}")[F.col("_start")] for i in range(len(NAMES))}
     wide |= {
         f"c_{i}_{j}": F.pow((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.35, F.lit(2)) if i == j else F.lit(0.0)
         for i, j in PAIRS
@@ -168,17 +172,27 @@ def _start(rows: DataFrame) -> DataFrame:
 def _measured(rows: DataFrame, groups: DataFrame) -> DataFrame:
     mean = [F.col(f"m_{i}") for i in range(len(NAMES))]
     root = {(i, j): F.col(f"r_{i}_{j}") for j, i in PAIRS}
-    return _joined(rows, groups).withColumn("_distance", _distance(mean, root)).select(*rows.columns, "_distance")
+    return _joined(rows, groups).withColumn("_distance", _distance(mean, root)).select(*rows.columns, "_start", "_distance")
+
+
+def _smallest(groups: DataFrame) -> DataFrame:
+    """Of each group's estimates the one with the smallest determinant."""
+    size = F.lit(1.0)
+    for i in range(len(NAMES)):
+        size = size * F.col(f"r_{i}_{i}")
+    values = [c for c in groups.columns if c not in GROUP]
+    return groups.groupBy(*GROUP).agg(F.min(F.struct(size.alias("_size"), *values)).alias("_best")).select(
+        *GROUP, *[f"_best.{c}" for c in values])
 
 
 def robust_centres(rows: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant centre and spread per group by concentration steps."""
-    groups = _start(rows).checkpoint()
+    groups = _starts(rows).checkpoint()
     for _ in range(STEPS):
         measured = _measured(rows, groups)
-        radius = measured.groupBy(*GROUP).agg(F.percentile_approx("_distance", KEPT_SHARE, 1000).alias("_radius"))
-        groups = _estimate(_joined(measured, radius).where("_distance <= _radius")).checkpoint()
-    return groups
+        radius = measured.groupBy(*GROUP, "_start").agg(F.percentile_approx("_distance", KEPT_SHARE, 1000).alias("_radius"))
+        groups = _estimate(_joined(measured, radius, "_start").where("_distance <= _radius")).checkpoint()
+    return _smallest(groups)
 
 
 def judge_quality(
@@ -200,7 +214,7 @@ def judge_quality(
     rows = rows.withColumn("base_failed", failed).withColumns(dict(zip(NAMES, _vector(), strict=True))).checkpoint()
     judged = rows.where(~F.col("base_failed"))
     measured = _measured(judged, robust_centres(judged)).unionByName(
-        rows.where("base_failed").withColumn("_distance", F.lit(None).cast("double"))
+        rows.where("base_failed").withColumns({"_start": F.lit(None).cast("int"), "_distance": F.lit(None).cast("double")})
     )
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return unpacked(

@@ -13,7 +13,7 @@ from deskpulse.llm.columns import ROW_KEY, with_row_key
 from deskpulse.llm.licenses import scan_licenses
 from deskpulse.llm.line_dedup import drop_repeated_lines
 from deskpulse.llm.mixture import emit_copies, mix_sources
-from deskpulse.llm.quality import judge_quality
+from deskpulse.llm.quality import NAMES, judge_quality, robust_centres
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -162,3 +162,14 @@ def test_digest_of_untouched_text(documents):
     text = "Été 😀\r\n" * 3
     row = drop_repeated_lines(documents([text])).first()
     assert hashlib.sha256(row.text.encode()).digest() == hashlib.sha256(text.encode()).digest()
+
+
+def test_a_fifth_of_junk_does_not_move_the_centre(spark):
+    """Statistics made up for the test: one group in five sits closely together, far from the rest."""
+    rng = random.Random(3)
+    usual, junk = [(6, 1), (1.6, 0.1), (0.05, 0.02), (0.1, 0.05), (0.1, 0.03)], [(4, 0.05), (3, 0.01), (0.5, 0.01), (0.8, 0.01), (0.4, 0.01)]
+    rows = [("en", "web", rng.randrange(32), *[rng.gauss(*x) for x in (junk if i % 5 == 0 else usual)]) for i in range(1500)]
+    centres = robust_centres(spark.createDataFrame(rows, ["_lang", "_source", "_salt", *NAMES])).collect()
+    assert len(centres) == 1
+    for i, (mean, spread) in enumerate(usual):
+        assert abs(centres[0][f"m_{i}"] - mean) < spread / 4
