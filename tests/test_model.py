@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse import config as C
+from deskpulse.operators import boosting as B
 from deskpulse.operators import model as M
 from deskpulse.operators.auc import grouped_auc
 
@@ -111,3 +112,23 @@ def test_auc_counts_pairs_in_order(spark, groups):
         pos, neg = ([s for k, s, y in rows if k == g and y == label] for label in (1, 0))
         pairs = [(p > n) + (p == n) / 2 for p in pos for n in neg]
         assert found[g] == (pytest.approx(sum(pairs) / len(pairs)) if pairs else None)
+
+
+def test_joint_counts_equal_counts_by_feature():
+    """Features that follow from others, and those counted together, get the sums of their own bins."""
+    rng = np.random.default_rng(3)
+    month, hour, free = rng.integers(0, 12, 900), rng.integers(0, 24, 900), rng.integers(0, 60, 900)
+    bins = np.stack([month // 3, month, hour, (hour > 17).astype(int), free]).astype(np.uint8)
+    offsets = np.concatenate(([0], np.cumsum([4, 12, 24, 2, 60])))
+    uses = rng.random((2, 900)) < 0.7
+    block = B._Block(bins, (rng.random(900) < 0.3).astype(float), uses, rng.integers(0, 2**63, 900).astype(np.uint64), np.zeros((2, 900)))
+    layout = B._Layout.of(B._met(block, offsets), offsets)
+    assert sorted(f for g in layout.groups for f in g) == [1, 2, 4] and len(layout.groups) == 2
+    trees = B.BoostedTrees([], np.zeros(2), *[np.zeros((0, 2, n), int) for n in (3, 3, 4)], np.zeros((2, 5)))
+    feature, cut = np.array([[2, 1, 4]] * 2), np.array([[11, 5, 30]] * 2)
+    sums = B._sums(block, 0, trees, feature, cut, 1, np.ones(2), 1.0, layout) @ layout.spread
+    for m in range(2):
+        for f, first in enumerate(offsets[:-1]):
+            for node, side in enumerate((bins[2] <= 11, bins[2] > 11)):
+                want = np.bincount(bins[f][uses[m] & side], (block.label - 0.5)[uses[m] & side], np.diff(offsets)[f])
+                assert np.allclose(sums[0, m, node, first : offsets[f + 1]], want)
