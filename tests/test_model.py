@@ -132,3 +132,11 @@ def test_joint_counts_equal_counts_by_feature():
             for node, side in enumerate((bins[2] <= 11, bins[2] > 11)):
                 want = np.bincount(bins[f][uses[m] & side], (block.label - 0.5)[uses[m] & side], np.diff(offsets)[f])
                 assert np.allclose(sums[0, m, node, first : offsets[f + 1]], want)
+
+
+def test_breach_rows_weigh_as_much_as_the_others(spark):
+    """Without anything to tell rows apart, one breach in ten must come out at even odds."""
+    data = spark.range(400).selectExpr("id", "cast(id % 10 = 0 as int) as label", "1.0D as x", "2.0D as y")
+    params = C.ModelParams(max_iter=5, subsampling_rate=1.0)
+    trees = B.fit_boosted(data, ["x", "y"], [F.lit(True)], F.xxhash64("id"), params)
+    assert data.select(trees.probabilities(["x", "y"])[0]).first()[0] == pytest.approx(0.5, abs=0.01)
