@@ -140,3 +140,26 @@ def test_breach_rows_weigh_as_much_as_the_others(spark):
     params = C.ModelParams(max_iter=5, subsampling_rate=1.0)
     trees = B.fit_boosted(data, ["x", "y"], [F.lit(True)], F.xxhash64("id"), params)
     assert data.select(trees.probabilities(["x", "y"])[0]).first()[0] == pytest.approx(0.5, abs=0.01)
+
+
+def test_sums_of_one_child_give_both():
+    """Rows are summed for one child of each split; what the parent's sums leave is the other child."""
+    rng = np.random.default_rng(8)
+    bins = np.stack([rng.integers(0, n, 700) for n in (9, 20, 5)]).astype(np.uint8)
+    offsets = np.array([0, 9, 29, 34])
+    block = B._Block(bins, (rng.random(700) < 0.3).astype(float), rng.random((2, 700)) < 0.8,
+                     rng.integers(0, 2**63, 700).astype(np.uint64), rng.normal(size=(2, 700)))
+    layout = B._Layout.of(B._met(block, offsets), offsets)
+    trees = B.BoostedTrees([], np.zeros(2), *[np.zeros((0, 2, n), int) for n in (3, 3, 4)], np.zeros((2, 3)))
+    feature, cut = np.array([[0, 1, 2], [1, 0, 0]]), np.array([[3, 10, 2], [15, 4, B.BINS]])
+    side = np.array([[0, 1], [1, 0]])
+
+    def sums(level, side=None):
+        return B._sums(block, 4, trees, feature, cut, level, np.ones(2), 0.85, layout, side)
+
+    assert np.allclose(B._both_children(sums(2, side), sums(1), side), sums(2))
+
+
+def test_rows_are_shared_among_the_cores():
+    assert B._tasks(100, 12) == 1 and B._tasks(400_000, 12) == 12
+    assert B._tasks(20_000_000, 12) == 24
