@@ -34,3 +34,13 @@ def test_ingest_survives_restart_between_drops(spark, small_dir, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     batches = {int(p.split("=")[1]) for p in os.listdir(table) if p.startswith("batch_id=")}
     assert batches == {0, 1}
+
+
+def test_drop_of_many_files_is_one_batch(spark, small_dir, tmp_path):
+    """The parts of a drop are read together, not one task after the other."""
+    extract = read_table(spark, small_dir, "ticket_extract")
+    extract.repartition(5).write.parquet(str(tmp_path / "drops" / "ticket_extract-day1.parquet"))
+    table = str(tmp_path / "table")
+    got = ST.ingest_stream(spark, str(tmp_path / "drops" / "ticket_extract*.parquet"), table, str(tmp_path / "ckpt"))
+    assert got.count() == _batch_tickets(extract).count()
+    assert [p for p in os.listdir(table) if p.startswith("batch_id=")] == ["batch_id=0"]
