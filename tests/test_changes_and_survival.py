@@ -65,3 +65,4 @@ def test_rule_sheets_are_compared_row_by_row(spark, small_dir):
     moved = moved_categories(classify_twice(rows, p.rule_set, fewer)).collect()
     assert {r.category_1 for r in moved if r.category_1 != r.category_2} <= {dropped}
     assert sum(r.ticket_rows for r in moved) == sum(coverage.values())
+    rows.unpersist()

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from deskpulse.functions.text import extract_description, normalize_whitespace
+from deskpulse.functions.text import extract_description, normalize_whitespace, strip_blank
 
 CLEANED = [
     ("a\t b\r\n  c\rd", "a b\nc\nd"),
@@ -41,3 +41,10 @@ def test_white_space(spark):
 def test_problem_statement(spark, case):
     text, want = EXTRACTED[case]
     assert _results(spark, [text], extract_description) == [want]
+
+
+def test_blanks_of_any_kind_are_stripped(spark):
+    blanks = ["", " ", "\t\n", "\x85", "\u00a0", "\u2003", "\u3000 "]
+    texts = [None, *blanks, *(f"{a}{x}{b}" for a in blanks for b in blanks for x in ("a", "a b", "\u00e9\u3000!", "~"))]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_blank(F.col("t"))).collect()
+    assert all(found == (t and t.strip()) for t, found in rows)
