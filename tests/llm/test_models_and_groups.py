@@ -179,6 +179,18 @@ def test_recurring_passages_beside_a_looser_variant(documents):
     assert got == {(200 + i, 100 + i, 60, 109) for i in range(n)}
 
 
+def test_near_copies_whose_parts_stand_in_earlier_documents(documents):
+    """Two near copies find each other where earlier documents hold all their shorter runs, but no whole passage."""
+    rows = []
+    for i in range(40):
+        passage = some_words(7000 + i, 60).split()
+        near = [*passage[:29], "other", *passage[30:]]
+        for at, words in ((i, passage[:40]), (100 + i, passage[20:]), (200 + i, passage), (300 + i, near)):
+            rows.append((at, " ".join([some_words(9000 + at, 60), *words, some_words(9500 + at, 60)])))
+    got = {(r.doc_id, r.other_id) for r in repeated_passages(documents(rows)).collect()}
+    assert got == {(300 + i, 200 + i) for i in range(40)}
+
+
 def test_archive_derivatives(spark):
     # An invented page with markup that real pages get wrong.
     page = "<html lang=de><head><title>A &amp; B</title></head><body><script>x('<p>')</script><p>Grüße<br>dort <a href='/x?a=1&amp;b'>hin</a><p>2 &lt; 3"
