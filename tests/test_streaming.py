@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from deskpulse.operators import classify as CL
 from deskpulse.operators import tickets as TK
 from deskpulse.sources import extract as EX
+from deskpulse.sources import rules as RU
 from deskpulse.sources.tables import read_table
 from deskpulse.streaming import extract_stream as ST
 
@@ -44,3 +46,26 @@ def test_drop_of_many_files_is_one_batch(spark, small_dir, tmp_path):
     got = ST.ingest_stream(spark, str(tmp_path / "drops" / "ticket_extract*.parquet"), table, str(tmp_path / "ckpt"))
     assert got.count() == _batch_tickets(extract).count()
     assert [p for p in os.listdir(table) if p.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_rules_run_once_per_group_of_lines(spark, small_dir, tmp_path, monkeypatch):
+    """Lines of one request, ticket and text are classified together; a later drop may replace the line."""
+    extract = read_table(spark, small_dir, "ticket_extract").where("row_num <= 300")
+    lines = extract.unionByName(extract.withColumn("row_num", F.col("row_num") + 1000))
+    rules = RU.RuleSet([], [RU.PatternLabel(1, r"\bprice\b", "Alpha", 3)])
+    seen, classify = [], CL.classify
+
+    def counted(rows, rule_set):
+        seen.append(rows.count())
+        return classify(rows, rule_set)
+
+    monkeypatch.setattr(CL, "classify", counted)
+    source, table, ckpt = str(tmp_path / "drops" / "*.parquet"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    lines.where("row_num > 1000").write.parquet(str(tmp_path / "drops" / "day1.parquet"))
+    ST.classify_stream(spark, source, table, ckpt, rules)
+    lines.where("row_num <= 1000").write.parquet(str(tmp_path / "drops" / "day2.parquet"))
+    got = ST.classify_stream(spark, source, table, ckpt, rules)
+    want = classify(CL.classification_rows(lines), rules).select(got.columns)
+    groups = want.count()
+    assert seen == [groups, groups] and groups > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
