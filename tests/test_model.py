@@ -2,6 +2,8 @@
 calibration range and an exact save/reload round trip. A short tree count keeps
 the test quick; the shipped parameters are those of config.ModelParams."""
 
+import dataclasses
+import gc
 import math
 import random
 
@@ -163,3 +165,10 @@ def test_sums_of_one_child_give_both():
 def test_rows_are_shared_among_the_cores():
     assert B._tasks(100, 12) == 1 and B._tasks(400_000, 12) == 12
     assert B._tasks(20_000_000, 12) == 24
+
+
+def test_workers_set_loaded_modules_apart(spark):
+    """What was loaded before the first tree isn't looked through again after each of its short tasks."""
+    M.fit_gbt(_planted(spark), dataclasses.replace(FAST, max_iter=1))
+    workers = spark.sparkContext.parallelize(range(16), 16)
+    assert max(workers.map(lambda _: gc.get_freeze_count()).collect()) > 0
